@@ -3,9 +3,8 @@
 Everything here builds Catalyst expressions, so it runs inside the JVM on the
 executors: no Python worker, no per-row serialisation.
 
-* ``geodesic_distance``: Vincenty's (1975) inverse solution on an ellipsoid,
-  iterated a fixed number of times with ``aggregate`` so the expression size
-  does not grow with the number of iterations.
+* ``with_geodesic_distance``: Vincenty's (1975) inverse solution on an
+  ellipsoid, unrolled into plain projections that code generation compiles.
 * ``tm_inverse`` / ``tm_forward``: the Transverse Mercator projection with
   Krueger's n-series (as given by Karney 2011), accurate to well below a
   millimetre within thousands of kilometres of the central meridian.
@@ -18,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS 84 ellipsoid: semi-major axis in metres and inverse flattening.
@@ -51,68 +50,51 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def geodesic_distance(lon1, lat1, lon2, lat2, a: float = WGS84_A,
-                      inv_f: float = WGS84_INV_F, iterations: int = 40) -> Column:
-    """Geodesic distance in metres between two lon/lat points (degrees).
+def with_geodesic_distance(df: DataFrame, lon1, lat1, lon2, lat2, out: str = "distance_m",
+                           a: float = WGS84_A, inv_f: float = WGS84_INV_F, iterations: int = 10) -> DataFrame:
+    """Add the geodesic distance in metres between two lon/lat points (degrees).
 
-    Vincenty's inverse formula. NULL in, NULL out. Coincident points give 0.
-    Nearly antipodal pairs, where the iteration does not converge, are not
-    expected in the regional jobs that use this.
+    Vincenty's inverse formula, unrolled into a fixed number of plain
+    projections (no higher-order function), so whole-stage code generation
+    compiles it and the optimizer keeps each iteration's values as columns
+    instead of re-deriving them. Ten iterations reach full double precision
+    for all but nearly antipodal points. NULL in, NULL out; equal points give 0.
     """
     f = 1.0 / inv_f
     b = a * (1.0 - f)
     rad = math.pi / 180.0
     lo1, la1, lo2, la2 = (_c(c) for c in (lon1, lat1, lon2, lat2))
-    big_l = (lo2 - lo1) * rad
+    tmp = [f"_vg_{k}" for k in ("su1", "cu1", "su2", "cu2", "L", "lam", "ss", "cs", "sg", "c2a", "c2m")]
+    su1, cu1, su2, cu2, big_l, lam, ss, cs, sg, c2a, c2m = (F.col(t) for t in tmp)
     u1 = F.atan((1.0 - f) * F.tan(la1 * rad))
     u2 = F.atan((1.0 - f) * F.tan(la2 * rad))
-    base = F.struct(
-        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
-        big_l.alias("L"),
-    )
-
-    def step(s: Column) -> Column:
-        lam = s["lam"]
-        su1, cu1, su2, cu2 = s["su1"], s["cu1"], s["su2"], s["cu2"]
+    df = df.withColumns({tmp[0]: F.sin(u1), tmp[1]: F.cos(u1), tmp[2]: F.sin(u2), tmp[3]: F.cos(u2),
+                         tmp[4]: (lo2 - lo1) * rad})
+    df = df.withColumn(tmp[5], big_l)
+    for _ in range(iterations):
         sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-        cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(
-            cu1 * cu2 * sin_lam / F.when(sin_sigma == 0, F.lit(1.0)).otherwise(sin_sigma))
-        cos2_alpha = 1.0 - sin_alpha * sin_alpha
-        cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(
-            cos_sigma - 2.0 * su1 * su2 / F.when(cos2_alpha == 0, F.lit(1.0)).otherwise(cos2_alpha))
-        c = f / 16.0 * cos2_alpha * (4.0 + f * (4.0 - 3.0 * cos2_alpha))
-        new_lam = s["L"] + (1.0 - c) * f * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1.0 + 2.0 * cos_2sm * cos_2sm)))
-        return F.struct(
-            su1.alias("su1"), cu1.alias("cu1"), su2.alias("su2"), cu2.alias("cu2"),
-            s["L"].alias("L"), new_lam.alias("lam"), sin_sigma.alias("sin_sigma"),
-            cos_sigma.alias("cos_sigma"), sigma.alias("sigma"),
-            cos2_alpha.alias("cos2_alpha"), cos_2sm.alias("cos_2sm"))
-
-    init = F.struct(
-        base["su1"].alias("su1"), base["cu1"].alias("cu1"), base["su2"].alias("su2"),
-        base["cu2"].alias("cu2"), base["L"].alias("L"), base["L"].alias("lam"),
-        F.lit(0.0).alias("sin_sigma"), F.lit(1.0).alias("cos_sigma"), F.lit(0.0).alias("sigma"),
-        F.lit(1.0).alias("cos2_alpha"), F.lit(0.0).alias("cos_2sm"))
-
-    def finish(s: Column) -> Column:
-        u_sq = s["cos2_alpha"] * (a * a - b * b) / (b * b)
-        big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
-        big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
-        ss, cs, c2 = s["sin_sigma"], s["cos_sigma"], s["cos_2sm"]
-        d_sigma = big_b * ss * (c2 + big_b / 4.0 * (
-            cs * (-1.0 + 2.0 * c2 * c2)
-            - big_b / 6.0 * c2 * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2 * c2)))
-        return F.when(ss == 0, F.lit(0.0)).otherwise(b * big_a * (s["sigma"] - d_sigma))
-
-    result = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init,
-                         lambda acc, _i: step(acc), finish)
-    return F.when(lo1.isNull() | la1.isNull() | lo2.isNull() | la2.isNull(),
-                  F.lit(None).cast("double")).otherwise(result)
+        df = df.withColumns({
+            tmp[6]: F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2),
+            tmp[7]: su1 * su2 + cu1 * cu2 * cos_lam,
+        })
+        sin_alpha = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / F.when(ss == 0, F.lit(1.0))
+                                                           .otherwise(ss))
+        df = df.withColumns({tmp[8]: F.atan2(ss, cs), tmp[9]: 1.0 - sin_alpha * sin_alpha})
+        df = df.withColumn(tmp[10], F.when(c2a == 0, F.lit(0.0)).otherwise(
+            cs - 2.0 * su1 * su2 / F.when(c2a == 0, F.lit(1.0)).otherwise(c2a)))
+        c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
+        sin_alpha = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / F.when(ss == 0, F.lit(1.0))
+                                                           .otherwise(ss))
+        df = df.withColumn(tmp[5], big_l + (1.0 - c) * f * sin_alpha * (
+            sg + c * ss * (c2m + c * cs * (-1.0 + 2.0 * c2m * c2m))))
+    u_sq = c2a * (a * a - b * b) / (b * b)
+    big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
+    big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
+    d_sigma = big_b * ss * (c2m + big_b / 4.0 * (
+        cs * (-1.0 + 2.0 * c2m * c2m) - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)))
+    dist = F.when(lo1.isNull() | la1.isNull() | lo2.isNull() | la2.isNull(), F.lit(None).cast("double")).when(
+        ss == 0, F.lit(0.0)).otherwise(b * big_a * (sg - d_sigma))
+    return df.withColumn(out, dist).drop(*tmp)
 
 
 def radius_box(lon0: float, lat0: float, radius_m: float) -> tuple[float, float, float, float]:
