@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from tessella.functions.wkt import parsed_layer
 from tessella.operators import raster as R
@@ -174,7 +175,7 @@ def raster_retile(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 # --- band arithmetic -------------------------------------------------------------
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def ndvi_callback(b1: pd.Series, b4: pd.Series, px: pd.Series, py: pd.Series) -> pd.Series:
     """The vegetation-index cell function, written as a user callback on
     Arrow batches: it sees the band values and the cell position."""
