@@ -1,10 +1,10 @@
 """Ellipsoid geodesy as native Column expressions.
 
-Everything here builds Catalyst expressions, so it runs inside the JVM on the
-executors: no Python worker, no per-row serialisation.
+The projections and EWKB are Catalyst expressions and run inside the JVM on
+the executors; the iterative geodesic distance runs on Arrow batches.
 
-* ``with_geodesic_distance``: Vincenty's (1975) inverse solution on an
-  ellipsoid, unrolled into plain projections that code generation compiles.
+* ``geodesic_distance``: Vincenty's (1975) inverse solution on the WGS 84
+  ellipsoid, vectorised with numpy on Arrow batches.
 * ``tm_inverse`` / ``tm_forward``: the Transverse Mercator projection with
   Krueger's n-series (as given by Karney 2011), accurate to well below a
   millimetre within thousands of kilometres of the central meridian.
@@ -17,8 +17,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # WGS 84 ellipsoid: semi-major axis in metres and inverse flattening.
 WGS84_A = 6378137.0
@@ -50,51 +55,57 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def with_geodesic_distance(df: DataFrame, lon1, lat1, lon2, lat2, out: str = "distance_m",
-                           a: float = WGS84_A, inv_f: float = WGS84_INV_F, iterations: int = 10) -> DataFrame:
-    """Add the geodesic distance in metres between two lon/lat points (degrees).
-
-    Vincenty's inverse formula, unrolled into a fixed number of plain
-    projections (no higher-order function), so whole-stage code generation
-    compiles it and the optimizer keeps each iteration's values as columns
-    instead of re-deriving them. Ten iterations reach full double precision
-    for all but nearly antipodal points. NULL in, NULL out; equal points give 0.
-    """
+def _vincenty_np(lon1, lat1, lon2, lat2, a: float, inv_f: float, iterations: int):
+    """Vincenty's inverse formula on numpy arrays (degrees in, metres out)."""
     f = 1.0 / inv_f
     b = a * (1.0 - f)
-    rad = math.pi / 180.0
-    lo1, la1, lo2, la2 = (_c(c) for c in (lon1, lat1, lon2, lat2))
-    tmp = [f"_vg_{k}" for k in ("su1", "cu1", "su2", "cu2", "L", "lam", "ss", "cs", "sg", "c2a", "c2m")]
-    su1, cu1, su2, cu2, big_l, lam, ss, cs, sg, c2a, c2m = (F.col(t) for t in tmp)
-    u1 = F.atan((1.0 - f) * F.tan(la1 * rad))
-    u2 = F.atan((1.0 - f) * F.tan(la2 * rad))
-    df = df.withColumns({tmp[0]: F.sin(u1), tmp[1]: F.cos(u1), tmp[2]: F.sin(u2), tmp[3]: F.cos(u2),
-                         tmp[4]: (lo2 - lo1) * rad})
-    df = df.withColumn(tmp[5], big_l)
-    for _ in range(iterations):
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        df = df.withColumns({
-            tmp[6]: F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2),
-            tmp[7]: su1 * su2 + cu1 * cu2 * cos_lam,
-        })
-        sin_alpha = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / F.when(ss == 0, F.lit(1.0))
-                                                           .otherwise(ss))
-        df = df.withColumns({tmp[8]: F.atan2(ss, cs), tmp[9]: 1.0 - sin_alpha * sin_alpha})
-        df = df.withColumn(tmp[10], F.when(c2a == 0, F.lit(0.0)).otherwise(
-            cs - 2.0 * su1 * su2 / F.when(c2a == 0, F.lit(1.0)).otherwise(c2a)))
-        c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
-        sin_alpha = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / F.when(ss == 0, F.lit(1.0))
-                                                           .otherwise(ss))
-        df = df.withColumn(tmp[5], big_l + (1.0 - c) * f * sin_alpha * (
-            sg + c * ss * (c2m + c * cs * (-1.0 + 2.0 * c2m * c2m))))
-    u_sq = c2a * (a * a - b * b) / (b * b)
-    big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
-    big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
-    d_sigma = big_b * ss * (c2m + big_b / 4.0 * (
-        cs * (-1.0 + 2.0 * c2m * c2m) - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)))
-    dist = F.when(lo1.isNull() | la1.isNull() | lo2.isNull() | la2.isNull(), F.lit(None).cast("double")).when(
-        ss == 0, F.lit(0.0)).otherwise(b * big_a * (sg - d_sigma))
-    return df.withColumn(out, dist).drop(*tmp)
+    rad = np.pi / 180.0
+    big_l = (lon2 - lon1) * rad
+    u1 = np.arctan((1.0 - f) * np.tan(lat1 * rad))
+    u2 = np.arctan((1.0 - f) * np.tan(lat2 * rad))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(iterations):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+            cs = su1 * su2 + cu1 * cu2 * cl
+            sg = np.arctan2(ss, cs)
+            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
+            c2a = 1.0 - sa * sa
+            c2m = np.where(c2a == 0, 0.0, cs - 2.0 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
+            c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
+            lam = big_l + (1.0 - c) * f * sa * (sg + c * ss * (c2m + c * cs * (-1.0 + 2.0 * c2m * c2m)))
+        u_sq = c2a * (a * a - b * b) / (b * b)
+        big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
+        big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
+        d_sigma = big_b * ss * (c2m + big_b / 4.0 * (
+            cs * (-1.0 + 2.0 * c2m * c2m) - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)))
+        return np.where(ss == 0, 0.0, b * big_a * (sg - d_sigma))
+
+
+@pandas_udf(DoubleType())
+def _wgs84_distance(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
+    out = _vincenty_np(lon1.to_numpy(dtype=float), lat1.to_numpy(dtype=float), lon2.to_numpy(dtype=float),
+                       lat2.to_numpy(dtype=float), WGS84_A, WGS84_INV_F, 8)
+    return pd.Series(out).where(~(lon1.isna() | lat1.isna() | lon2.isna() | lat2.isna()))
+
+
+def geodesic_distance(lon1, lat1, lon2, lat2) -> Column:
+    """Geodesic distance in metres on the WGS 84 ellipsoid between two lon/lat
+    points (degrees): Vincenty's (1975) inverse formula, eight iterations.
+
+    Evaluated on Arrow batches with numpy. A native expression of the same
+    formula is iterative, and the optimizer would substitute every iteration
+    into any filter on the result; the vectorised function keeps the plan
+    small and costs about a microsecond per row. NULL in, NULL out.
+    """
+    return _wgs84_distance(*(_c(c) for c in (lon1, lat1, lon2, lat2)))
+
+
+def with_geodesic_distance(df: DataFrame, lon1, lat1, lon2, lat2, out: str = "distance_m") -> DataFrame:
+    """Add ``out``: the geodesic distance between the two lon/lat points."""
+    return df.withColumn(out, geodesic_distance(lon1, lat1, lon2, lat2))
 
 
 def radius_box(lon0: float, lat0: float, radius_m: float) -> tuple[float, float, float, float]:
