@@ -340,5 +340,23 @@ __all__ = [
     "GRAMMAR", "features", "wkt_ingest", "wkt_export", "explode_parts", "line_lengths", "polygon_areas",
     "polygon_perimeters", "layer_totals", "layer_centroids", "top_k_by_measure", "extreme_features",
     "midpoint_features", "relative_position_join", "collect_features", "lines_to_polygons",
-    "attribute_stats", "assign_row_ids", "layer_reproject", "canonical_wkt", "with_serial_ids",
+    "attribute_stats", "assign_row_ids", "layer_reproject", "canonical_wkt", "with_serial_ids", "curve_ingest",
 ]
+
+
+def curve_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Curved geometries of the 'curves' layer measured as true circular arcs.
+
+    The arc control points are kept as parsed; with ``out_dir`` the layer is
+    stored with both the control-point runs and a stroked version.
+    """
+    from tessella.functions.curves import curve_measures, curve_runs, stroked_runs
+    df = features(spark, data_dir).filter(F.col("layer") == "curves")
+    m = curve_measures(F.col("wkt"), F.col("geom.gtype"))
+    out = df.select("feature_id", F.col("geom.gtype").alias("geom_type"), m.alias("m")).select(
+        "feature_id", "geom_type", "m.arc_count", "m.length", "m.area")
+    if out_dir:
+        df.select("feature_id", "wkt", curve_runs(F.col("wkt")).alias("control_runs"),
+                  stroked_runs(F.col("wkt")).alias("stroked_runs")).write.mode("overwrite").parquet(
+            f"{out_dir}/curves")
+    return out
