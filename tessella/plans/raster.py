@@ -310,3 +310,36 @@ def raster_palette_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return palette.join(counts, "class_value", "left").select(
         "class_value", "label", "red", "green", "blue",
         F.coalesce(F.col("cell_count"), F.lit(0)).cast("bigint").alias("cell_count"))
+
+
+def raster_reproject(spark: SparkSession, data_dir: str, coverage: str = "dem") -> DataFrame:
+    """Warp a coverage from the Transverse Mercator grid to WGS 84 lon/lat by
+    nearest neighbour, keeping the cell count: the target grid has as many
+    columns and rows as the source and spans the lon/lat box of its extent.
+
+    Target cells are generated with ``spark.range`` (spread over all tasks),
+    projected back to the source grid and joined to the source cells on
+    (px, py). Returns ``(col, row, lon, lat, value)``.
+    """
+    from tessella.functions.geodesy import PL_1992, tm_forward, tm_inverse_struct
+    raw = tiles(spark, data_dir, coverage)
+    grid = R.grid_of(raw)
+    cells = R.explode_cells(R.resolve_tiles(raw), [1]).select("px", "py", "b1")
+    ext = cells.agg(F.min("px").alias("px0"), F.max("px").alias("px1"),
+                    F.min("py").alias("py0"), F.max("py").alias("py1")).first()
+    ncols, nrows = ext["px1"] - ext["px0"] + 1, ext["py1"] - ext["py0"] + 1
+    xs = [grid.x0 + ext["px0"] * grid.sx, grid.x0 + (ext["px1"] + 1) * grid.sx]
+    ys = [grid.y0 + ext["py0"] * grid.sy, grid.y0 + (ext["py1"] + 1) * grid.sy]
+    corners = spark.createDataFrame([(x, y) for x in xs for y in ys], "x double, y double").select(
+        tm_inverse_struct(F.col("x"), F.col("y"), PL_1992).alias("ll")).agg(
+        F.min("ll.lon"), F.max("ll.lon"), F.min("ll.lat"), F.max("ll.lat")).first()
+    lon0, lon1, lat0, lat1 = corners
+    dlon, dlat = (lon1 - lon0) / ncols, (lat1 - lat0) / nrows
+    target = spark.range(ncols * nrows).select(
+        (F.col("id") % ncols).alias("col"), F.floor(F.col("id") / ncols).alias("row"))
+    target = target.select("col", "row", (lon0 + (F.col("col") + 0.5) * dlon).alias("lon"),
+                           (lat1 - (F.col("row") + 0.5) * dlat).alias("lat"))
+    x, y = tm_forward(F.col("lon"), F.col("lat"), PL_1992)
+    target = target.select("*", F.floor((x - grid.x0) / grid.sx).alias("px"),
+                           F.floor((y - grid.y0) / grid.sy).alias("py"))
+    return target.join(cells, ["px", "py"], "left").select("col", "row", "lon", "lat", F.col("b1").alias("value"))
