@@ -341,6 +341,7 @@ __all__ = [
     "polygon_perimeters", "layer_totals", "layer_centroids", "top_k_by_measure", "extreme_features",
     "midpoint_features", "relative_position_join", "collect_features", "lines_to_polygons",
     "attribute_stats", "assign_row_ids", "layer_reproject", "canonical_wkt", "with_serial_ids", "curve_ingest",
+    "spatial_layout", "window_query",
 ]
 
 
@@ -360,3 +361,52 @@ def curve_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                   stroked_runs(F.col("wkt")).alias("stroked_runs")).write.mode("overwrite").parquet(
             f"{out_dir}/curves")
     return out
+
+
+def _interleave(cx: Column, cy: Column, bits: int = 16) -> Column:
+    """Z-order (Morton) key of two non-negative cell indices."""
+    key = F.lit(0).cast("long")
+    for b in range(bits):
+        key = key.bitwiseOR(F.shiftleft(F.shiftright(cx, b).bitwiseAND(1).cast("long"), 2 * b))
+        key = key.bitwiseOR(F.shiftleft(F.shiftright(cy, b).bitwiseAND(1).cast("long"), 2 * b + 1))
+    return key
+
+
+def spatial_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   cell: float = 1000.0, block: int = 16) -> DataFrame:
+    """Lay a vector layer out by location so window queries skip files.
+
+    Each feature gets its box and the Z-order key of the grid cell of its
+    box's lower-left corner. Stored under ``out_dir``, files are partitioned
+    by a coarse block of cells and sorted by the key inside each partition,
+    so the Parquet min/max statistics of the box columns let a window filter
+    skip whole folders and row groups. Returns the layout rows.
+    """
+    df = features(spark, data_dir).filter(~F.col("geom.empty"))
+    pts = F.flatten(F.flatten(F.transform(F.flatten(F.transform("geom.members", lambda m: m["prims"])),
+                                          lambda p: p["rings"])))
+    boxed = df.select("feature_id", "layer",
+                      F.array_min(F.transform(pts, lambda p: p["x"])).alias("xmin"),
+                      F.array_min(F.transform(pts, lambda p: p["y"])).alias("ymin"),
+                      F.array_max(F.transform(pts, lambda p: p["x"])).alias("xmax"),
+                      F.array_max(F.transform(pts, lambda p: p["y"])).alias("ymax"), "wkt")
+    cx = F.floor(F.col("xmin") / cell).cast("long")
+    cy = F.floor(F.col("ymin") / cell).cast("long")
+    laid = boxed.select("*", cx.alias("cell_x"), cy.alias("cell_y")).select(
+        "*", _interleave(F.col("cell_x").bitwiseAND(0xFFFF), F.col("cell_y").bitwiseAND(0xFFFF)).alias("zkey"),
+        F.concat_ws("_", F.floor(F.col("cell_x") / block).cast("string"),
+                    F.floor(F.col("cell_y") / block).cast("string")).alias("block"))
+    if out_dir:
+        (laid.repartition("block").sortWithinPartitions("zkey").write.mode("overwrite")
+         .partitionBy("block").parquet(f"{out_dir}/layout"))
+        return spark.read.parquet(f"{out_dir}/layout")
+    return laid.drop("wkt")
+
+
+def window_query(spark: SparkSession, layout_path: str, xmin: float, ymin: float, xmax: float,
+                 ymax: float) -> DataFrame:
+    """Features of a stored layout whose box meets a window; the box filter
+    is pushed to the Parquet scan."""
+    t = spark.read.parquet(layout_path)
+    return t.filter((F.col("xmin") <= xmax) & (F.col("xmax") >= xmin) &
+                    (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
