@@ -288,6 +288,15 @@ def lines_to_polygons(spark: SparkSession, data_dir: str, out_dir: str | None =
                            F.abs(M.ring_signed_area(F.col("ring"))).alias("area"))
 
 
+# The same statistics stated in SQL over the layer table.
+ATTRIBUTE_STATS_SQL = """
+SELECT layer, count(*) AS row_count, count(name) AS named_count, count(DISTINCT name) AS distinct_names,
+       count(elev) AS elev_count, min(elev) AS elev_min, max(elev) AS elev_max, avg(elev) AS elev_mean,
+       max(length(wkt)) AS wkt_chars_max
+FROM vector_features GROUP BY layer
+"""
+
+
 def attribute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the attributes of each layer."""
     df = read_table(spark, data_dir, "vector_features")

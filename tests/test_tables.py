@@ -40,3 +40,21 @@ def test_layer_totals_row_counts(spark, data_root):
     want = dict(_duck(_sf(data_root), "SELECT layer, count(*) FROM vector_features GROUP BY layer",
                       ["vector_features"]))
     assert got == want
+
+
+def test_formatted_times_match_sql(spark, data_root):
+    got = sorted(tuple(r) for r in catalog.formatted_times(spark, _sf(data_root)).collect())
+    want = sorted(_duck(_sf(data_root), catalog.FORMATTED_TIMES_SQL, ["sheet_files"]))
+    assert got == want
+
+
+def test_attribute_stats_match_sql(spark, data_root):
+    got = {r.layer: r for r in vector.attribute_stats(spark, _sf(data_root)).collect()}
+    want = {r[0]: r for r in _duck(_sf(data_root), vector.ATTRIBUTE_STATS_SQL, ["vector_features"])}
+    assert set(got) == set(want)
+    for layer, w in want.items():
+        g = got[layer]
+        assert (g.row_count, g.named_count, g.distinct_names, g.elev_count, g.wkt_chars_max) == \
+            (w[1], w[2], w[3], w[4], w[8])
+        for a, b in ((g.elev_min, w[5]), (g.elev_max, w[6]), (g.elev_mean, w[7])):
+            assert (a is None and b is None) or abs(a - b) < 1e-9
