@@ -44,11 +44,14 @@ def find_equal_texts(documents: DataFrame, id_column: str = "doc_id",
         keyed.repartitionByRange(*key)
         .withColumn("place", F.row_number().over(newest_first))
         .withColumn("copies", F.count(F.lit(1)).over(equal))
-        .select("doc_id", F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"),
+        .select("doc_id", F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"), "salt",
                 (F.col("place") == 1).alias("first"), "copies"))
-    groups = grouped.filter("first").groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    return grouped.join(groups, "text_sha256").select(
+    # One row for each text and salt: the salts of a text meet here, its copies never do.
+    same_text = Window.partitionBy("text_sha256")
+    groups = grouped.filter("first").select(
+        "text_sha256", "salt", F.max("doc_id").over(same_text).alias("keep_id"),
+        F.sum("copies").over(same_text).alias("group_size"))
+    return grouped.join(groups, ["text_sha256", "salt"]).select(
         "doc_id", "keep_id", "group_size",
         (F.col("first") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
 
