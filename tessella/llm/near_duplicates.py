@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -27,8 +27,6 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 shares no band with a probability of 2 in 10,000.
 BANDS, BAND_WIDTH = 28, 6
-#: Members of a bucket that all its other members are compared with in one round after the first.
-CENTRES = 6
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -146,45 +144,52 @@ def shingle_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``key, node, company`` for every band key that several nodes have; ``company`` counts a node's bucket mates."""
+    """``key, node, members, company`` for every band key that several nodes have; ``company`` sums up a node's ``members``."""
     keys = nodes.select(F.explode("bands").alias("key"), "node")
     crowded = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = settle(keys.join(crowded, "key"))
-    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
-    return settle(shared.select("key", "node").join(company, "node"))
+    return settle(shared.join(shared.groupBy("node").agg(F.sum("members").alias("company")), "node"))
+
+
+def compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Add to pairs ``a, b`` their number of ``common`` shingles, that of ``a``, and whether they are ``similar``."""
+    set_a, set_b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
+    return pairs.join(set_a, "a").join(set_b, "b") \
+        .withColumn("size", F.size("set_a")).withColumn("common", F.size(F.array_intersect("set_a", "set_b"))) \
+        .withColumn("similar", F.col("common") >= similarity * (F.col("size") + F.size("set_b") - F.col("common")))
 
 
 def similar_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between nodes of at least ``similarity`` that share a bucket.
+    """Links ``a, b`` that connect all nodes of at least ``similarity`` that share a bucket.
 
     Comparing all pairs of a bucket would take the square of its size. Instead
-    each bucket has a centre, the member with the most company over all its
-    buckets, which in a group of copies is the text they derive from. Members
-    that are not similar to it become centres themselves, a few in each round,
-    until every member has either been a centre or is linked to one. So each
-    pair is compared, or one of the two is linked to a centre that was compared
-    with the other.
+    its members are compared with one centre, the member with the most company
+    over all its buckets; in a group of copies that is the text they derive
+    from. Those similar to it are connected. Another member can share with any
+    other at most what it shares with the centre, and those of its remaining
+    shingles that other members have too. Few pairs can still be similar within
+    that bound and their sizes, and these are compared as well.
     """
-    by_company = Window.partitionBy("key").orderBy(F.desc("company"), "node")
-    pair = [F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")]
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    set_a, set_b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
-    loose, compared, centres_at_once = members, None, 1
-    while not loose.isEmpty():
-        centres = settle(loose.withColumn("place", F.row_number().over(by_company))
-                         .filter(F.col("place") <= centres_at_once).select("key", F.col("node").alias("centre")))
-        met = members.join(centres, "key").filter("node <> centre").select("key", "node", *pair)
-        pairs = met.select("a", "b").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        fresh = settle(pairs.join(set_a, "a").join(set_b, "b").select(
-            "a", "b", (common >= similarity * (F.size("set_a") + F.size("set_b") - common)).alias("similar")))
-        compared = fresh if compared is None else compared.union(fresh)
-        linked = met.join(compared.filter("similar"), ["a", "b"]).select("key", "node")
-        loose = settle(loose.join(linked.union(centres), ["key", "node"], "left_anti"))
-        centres_at_once = CENTRES
-    return members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0) if compared is None \
-        else compared.filter("similar").select("a", "b")
+    centres = members.groupBy("key").agg(F.max(F.struct("company", "node")).alias("centre"))
+    met = settle(members.join(centres, "key").select("key", "members", F.col("node").alias("a"), F.col("centre.node").alias("b"))
+                 .filter("a <> b"))
+    pairs = met.groupBy("a", "b").agg((F.max("members") > 2).alias("crowded"))
+    compared = settle(compare(pairs, sets, similarity).select(
+        "a", "b", "size", "common", "similar", F.when(F.col("crowded"), F.array_except("set_a", "set_b")).alias("others")))
+    others = compared.select("a", "b", F.explode("others").alias("shingle"))
+    elsewhere = others.join(others.groupBy("b", "shingle").count().filter("count > 1"), ["b", "shingle"]) \
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("elsewhere"))
+    reach = compared.join(elsewhere, ["a", "b"], "left") \
+        .withColumn("reach", (F.col("common") + F.coalesce("elsewhere", F.lit(0))) * (1 + 1 / similarity) + 1e-6)
+    placed = settle(met.filter("members > 2").join(reach.select("a", "b", "size", "reach", "similar"), ["a", "b"])
+                    .select("key", F.col("a").alias("node"), "size", "reach", "similar"))
+    least = placed.groupBy("key").agg(F.min("size").alias("least"))
+    loose = placed.filter("not similar").join(least, "key").filter("size + least <= reach")
+    possible = loose.alias("x").join(placed.alias("y"), F.expr(
+        "x.key = y.key and x.node <> y.node and x.size + y.size <= least(x.reach, y.reach)")) \
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return compared.union(compare(possible, sets, similarity).select("a", "b", "size", "common", "similar", F.lit(None))) \
+        .filter("similar").select("a", "b")
 
 
 def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
