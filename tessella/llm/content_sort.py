@@ -10,7 +10,7 @@ several ranges. The groups of one text are joined again on its digest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.llm.columns import ascii_lower, settle, shuffle_width
@@ -19,6 +19,16 @@ from tessella.sources.tables import read_table
 SPLITTER_CHARS = 24
 
 
+def normalised(text: Column) -> Column:
+    """The text as it is compared: null as empty, A-Z in lower case."""
+    return ascii_lower(F.coalesce(text, F.lit("")))
+
+
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the normalised text in UTF-8, in lower-case hex."""
+    return F.sha2(normalised(text), 256)
+
+
 def find_equal_texts(documents: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """Group the rows whose texts are equal but for the case of A-Z.
@@ -32,7 +42,7 @@ def find_equal_texts(documents: DataFrame, id_column: str = "doc_id",
     """
     salts = shuffle_width(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("doc_id"),
-                             ascii_lower(F.coalesce(F.col(text_column), F.lit(""))).alias("content"))
+                             normalised(F.col(text_column)).alias("content"))
     keyed = texts.select(
         "doc_id", "content", F.substring("content", 1, SPLITTER_CHARS).alias("head"),
         F.xxhash64("content").alias("hash"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
@@ -44,7 +54,7 @@ def find_equal_texts(documents: DataFrame, id_column: str = "doc_id",
         keyed.repartitionByRange(*key)
         .withColumn("place", F.row_number().over(newest_first))
         .withColumn("copies", F.count(F.lit(1)).over(equal))
-        .select("doc_id", F.sha2(F.col("content").cast("binary"), 256).alias("text_sha256"), "salt",
+        .select("doc_id", F.sha2("content", 256).alias("text_sha256"), "salt",
                 (F.col("place") == 1).alias("first"), "copies"))
     # One row for each text and salt: the salts of a text meet here, its copies never do.
     same_text = Window.partitionBy("text_sha256")

@@ -165,10 +165,12 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0))
     part = F.when(F.col("words") == F.col("size"), F.col("text")) \
         .otherwise(F.array_join(F.slice(words, F.col("first_word") + 1, F.col("words")), ""))
-    taken = with_row_key(documents).join(stretches, document).withColumn("text", part)
+    rows = with_row_key(documents.select("doc_id", "source", "text", F.struct("*").alias("document")))
+    taken = rows.join(stretches, document).select("document", part.alias("part"))
+    changed = F.col("document").withField("text", F.col("part"))
     if "n_chars" in documents.columns:
-        taken = taken.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return taken.select(*documents.columns)
+        changed = changed.withField("n_chars", F.char_length("part").cast(documents.schema["n_chars"].dataType))
+    return taken.select(changed.alias("document")).select("document.*")
 
 
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
