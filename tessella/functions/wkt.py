@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessella.functions.geodesy import let
+
 # --- grammar -----------------------------------------------------------------
 _N = r"[-+]?+(?>\d++(?:\.\d*+)?+|\.\d++)(?:E[-+]?+\d++)?+"
 _C = rf"{_N}(?:\s++{_N}){{1,3}}+"
@@ -134,32 +136,33 @@ def _member_prims(mtype: Column, mtext: Column) -> Column:
 def _members(gtype: Column, body: Column) -> Column:
     """Direct members of a geometry as (mtype, mtext) pairs, in text order."""
     outer = F.regexp_extract(body, r"^[A-Z]+\s*(?:ZM|Z|M)?\s*(\(.*\)|EMPTY)\s*$", 1)
-    inside = F.regexp_extract(outer, r"^\((.*)\)$", 1)
 
-    def pairs(kinds: Column, texts: Column) -> Column:
-        return F.transform(F.arrays_zip(kinds.alias("t"), texts.alias("b")),
-                           lambda z: F.struct(z["t"].alias("mtype"), z["b"].alias("mtext")))
+    def in_brackets(texts: Column) -> Column:
+        return F.transform(texts, lambda c: F.concat(F.lit("("), c, F.lit(")")))
 
     def all_of(kind: str, texts: Column) -> Column:
         return F.transform(texts, lambda b: F.struct(F.lit(kind).alias("mtype"), b.alias("mtext")))
 
-    curve_texts = _rx(inside, _CURVE_MEMBER)
-    curve_kinds = F.transform(curve_texts, lambda m: F.when(
-        m.startswith("CIRCULARSTRING"), F.lit("CIRCULARSTRING")).when(
-        m.startswith("COMPOUNDCURVE"), F.lit("COMPOUNDCURVE")).otherwise(F.lit("LINESTRING")))
-    curve_bodies = F.transform(curve_texts, lambda m: F.regexp_extract(m, r"(\(.*\))", 1))
-    return (
-        F.when(outer == "EMPTY", F.array().cast("array<struct<mtype:string,mtext:string>>"))
-        .when(gtype == "MULTIPOINT",
-              all_of("POINT", F.transform(_rx(outer, _COORD), lambda c: F.concat(F.lit("("), c, F.lit(")")))))
-        .when(gtype == "MULTILINESTRING",
-              all_of("LINESTRING", F.transform(_rx(outer, _INNER), lambda c: F.concat(F.lit("("), c, F.lit(")")))))
-        .when(gtype == "MULTIPOLYGON", all_of("POLYGON", _rx(outer, _POLY_GROUP)))
-        .when(gtype == "MULTICURVE", pairs(curve_kinds, curve_bodies))
-        .when(gtype == "GEOMETRYCOLLECTION",
-              pairs(_rx(inside, _MEMBER, 1), _rx(inside, _MEMBER, 2)))
-        .otherwise(F.array(F.struct(gtype.alias("mtype"), outer.alias("mtext"))))
-    )
+    def curve(member: Column) -> Column:
+        kind = F.when(member.startswith("CIRCULARSTRING"), F.lit("CIRCULARSTRING")) \
+            .when(member.startswith("COMPOUNDCURVE"), F.lit("COMPOUNDCURVE")).otherwise(F.lit("LINESTRING"))
+        return F.struct(kind.alias("mtype"), F.regexp_extract(member, r"(\(.*\))", 1).alias("mtext"))
+
+    def split(outer: Column) -> Column:
+        inside = F.regexp_extract(outer, r"^\((.*)\)$", 1)
+        return (
+            F.when(outer == "EMPTY", F.array().cast("array<struct<mtype:string,mtext:string>>"))
+            .when(gtype == "MULTIPOINT", all_of("POINT", in_brackets(_rx(outer, _COORD))))
+            .when(gtype == "MULTILINESTRING", all_of("LINESTRING", in_brackets(_rx(outer, _INNER))))
+            .when(gtype == "MULTIPOLYGON", all_of("POLYGON", _rx(outer, _POLY_GROUP)))
+            .when(gtype == "MULTICURVE", F.transform(_rx(inside, _CURVE_MEMBER), curve))
+            .when(gtype == "GEOMETRYCOLLECTION", let(inside, lambda t: F.transform(
+                F.arrays_zip(_rx(t, _MEMBER, 1).alias("t"), _rx(t, _MEMBER, 2).alias("b")),
+                lambda z: F.struct(z["t"].alias("mtype"), z["b"].alias("mtext")))))
+            .otherwise(F.array(F.struct(gtype.alias("mtype"), outer.alias("mtext"))))
+        )
+
+    return let(outer, split)
 
 
 def _ring_ok(ring: Column) -> Column:
@@ -182,32 +185,31 @@ def parse_wkt(text, srid_default=None) -> Column:
     that is unclosed or shorter than 4 points, get ``valid = false``.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    up = F.upper(F.trim(raw))
-    prefix_srid = F.regexp_extract(up, _SRID_PREFIX, 1)
-    body = F.regexp_replace(up, _SRID_PREFIX, "")
-    gtype = F.regexp_extract(body, _TYPE_HEAD, 1)
-    tag = F.regexp_extract(body, _TYPE_HEAD, 2)
-    grammar_ok = F.coalesce(body.rlike(GRAMMAR), F.lit(False))
-    members = F.transform(_members(gtype, body), lambda m: F.struct(
-        m["mtype"].alias("mtype"), _member_prims(m["mtype"], m["mtext"]).alias("prims")))
-    members = F.when(grammar_ok, members).otherwise(F.array().cast(f"array<{MEMBER_T}>"))
-    first_tuple = F.regexp_extract(body, _COORD, 1)
-    nverts = F.size(_rx(body, _COORD))
-    srid = F.when(prefix_srid != "", prefix_srid.cast("int"))
-    if srid_default is not None:
-        fallback = F.col(srid_default) if isinstance(srid_default, str) else srid_default
-        srid = F.coalesce(srid, fallback.cast("int"))
-    geom = F.struct(
-        gtype.alias("gtype"),
-        srid.alias("srid"),
-        ((tag.contains("Z")) | (F.size(F.split(F.trim(first_tuple), r"\s+")) >= 3) & (tag != "M"))
-        .alias("has_z"),
-        grammar_ok.alias("valid"),
-        (nverts == 0).alias("empty"),
-        nverts.alias("nverts"),
-        members.alias("members"),
-    )
-    return _finalise(geom)
+    fallback = F.col(srid_default) if isinstance(srid_default, str) else srid_default
+
+    def head(up: Column) -> Column:
+        body = F.regexp_replace(up, _SRID_PREFIX, "")
+        return F.struct(F.regexp_extract(up, _SRID_PREFIX, 1).alias("srid"), body.alias("body"),
+                        F.regexp_extract(body, _TYPE_HEAD, 1).alias("gtype"), F.regexp_extract(body, _TYPE_HEAD, 2).alias("tag"),
+                        F.coalesce(body.rlike(GRAMMAR), F.lit(False)).alias("ok"),
+                        _rx(body, _COORD).alias("tuples"))
+
+    def geometry(h: Column) -> Column:
+        members = F.transform(_members(h["gtype"], h["body"]), lambda m: F.struct(
+            m["mtype"].alias("mtype"), _member_prims(m["mtype"], m["mtext"]).alias("prims")))
+        srid = F.when(h["srid"] != "", h["srid"].cast("int"))
+        third = F.size(F.split(F.get(h["tuples"], F.lit(0)), r"\s+")) >= 3
+        return F.struct(
+            h["gtype"].alias("gtype"),
+            (srid if fallback is None else F.coalesce(srid, fallback.cast("int"))).alias("srid"),
+            (h["tag"].contains("Z") | F.coalesce(third, F.lit(False)) & (h["tag"] != "M")).alias("has_z"),
+            h["ok"].alias("valid"),
+            (F.size(h["tuples"]) == 0).alias("empty"),
+            F.size(h["tuples"]).alias("nverts"),
+            F.when(h["ok"], members).otherwise(F.array().cast(f"array<{MEMBER_T}>")).alias("members"),
+        )
+
+    return let(let(let(F.upper(F.trim(raw)), head), geometry), _finalise)
 
 
 def _finalise(geom: Column) -> Column:
@@ -219,8 +221,8 @@ def _finalise(geom: Column) -> Column:
         m["mtype"] == "CURVEPOLYGON", _curvepolygon_closed(m)).otherwise(F.lit(True)))
     coords_ok = F.forall(prims, _coords_ok)
     valid = geom["valid"] & F.coalesce(rings_ok & coords_ok & curve_rings_ok, F.lit(False))
-    return geom.withField("valid", valid).withField(
-        "members", F.when(valid, geom["members"]).otherwise(F.array().cast(f"array<{MEMBER_T}>")))
+    return let(valid, lambda ok: geom.withField("valid", ok).withField(
+        "members", F.when(ok, geom["members"]).otherwise(F.array().cast(f"array<{MEMBER_T}>"))))
 
 
 def _curvepolygon_closed(member: Column) -> Column:
@@ -244,14 +246,23 @@ def has_arcs(geom: Column) -> Column:
         geom["members"], lambda m: m["mtype"].isin(*CURVE_TYPES))
 
 
+def with_geometry(df, text_col: str = "wkt", srid_col: str | None = "srid"):
+    """Add ``geom``, parsed once per row.
+
+    The column comes out of ``explode``: conditions on it then stay above the
+    parse, instead of being pushed below with a copy of it.
+    """
+    srid_default = srid_col if srid_col and srid_col in df.columns else None
+    return df.select("*", F.explode(F.array(parse_wkt(text_col, srid_default))).alias("geom"))
+
+
 def parsed_layer(df, text_col: str = "wkt", srid_col: str | None = "srid"):
     """Add ``geom`` to a layer and keep only rows whose text parses.
 
     Returns ``(parsed, rejected)``: rejected rows keep their text and get a
     ``reason`` so that they can be stored for inspection.
     """
-    srid_default = srid_col if srid_col and srid_col in df.columns else None
-    with_geom = df.withColumn("geom", parse_wkt(text_col, srid_default))
+    with_geom = with_geometry(df, text_col, srid_col)
     parsed = with_geom.filter(F.col("geom.valid"))
     rejected = with_geom.filter(~F.col("geom.valid")).select(
         *[F.col(c) for c in df.columns],

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions import measures as M
-from tessella.functions.geodesy import PL_1992, tm_inverse_struct
-from tessella.functions.wkt import GRAMMAR, has_arcs, parse_wkt, parsed_layer
+from tessella.functions.geodesy import PL_1992, let, tm_inverse_struct
+from tessella.functions.wkt import GRAMMAR, has_arcs, parsed_layer, with_geometry
 from tessella.sources.tables import read_table
 
 
@@ -74,10 +74,15 @@ _TOKEN = rf"({_NUMBER}|[A-Za-z]+|\(|\)|,)"
 
 def shortest_decimal(value: Column) -> Column:
     """A double as the shortest plain decimal text that reads back to it."""
-    text = value.cast("string")
-    plain = F.when(text.contains("E"), F.regexp_replace(
-        F.regexp_replace(value.cast("decimal(38,15)").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ""))
-    return F.coalesce(plain, F.regexp_replace(text, r"\.0$", ""))
+    def plain(text: Column) -> Column:
+        sign, lead, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d*)E(-?\d+)$", i) for i in range(1, 5))
+        digits, power = F.rtrim(F.concat(lead, rest), F.lit("0")), power.cast("int")
+        small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+        whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+        large = F.concat_ws(".", F.concat(sign, whole), F.nullif(F.substring(digits, power + 2, F.length(digits)), F.lit("")))
+        return F.when(~text.contains("E"), F.regexp_replace(text, r"\.0$", "")).when(power < 0, small).otherwise(large)
+
+    return let(value.cast("string"), plain)
 
 
 def canonical_wkt(text: Column) -> Column:
@@ -94,15 +99,15 @@ def canonical_wkt(text: Column) -> Column:
         return F.when(t.rlike("^[A-Za-z]+$"), F.upper(t)).when(t.isin("(", ")", ","), t).otherwise(
             shortest_decimal(t.cast("double")))
 
-    def piece(t: Column, i: Column) -> Column:
-        prev = kind(tokens[i - 1])
+    def piece(tokens: Column, t: Column, i: Column) -> Column:
+        prev = kind(F.get(tokens, i - 1))
         cur = kind(t)
         sep = F.when(i == 0, F.lit("")).when(prev == ",", F.lit(" ")).when(
             prev.isin("w", "n") & cur.isin("w", "n"), F.lit(" ")).when(
             (prev == "w") & (cur == "("), F.lit(" ")).otherwise(F.lit(""))
         return F.concat(sep, render(t))
 
-    return F.array_join(F.transform(tokens, piece), "")
+    return F.array_join(let(tokens, lambda bound: F.transform(bound, lambda t, i: piece(bound, t, i))), "")
 
 
 def wkt_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +159,7 @@ def layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass: the parse runs inside the aggregation's map side, so only one
     partial row per layer and task is shuffled.
     """
-    raw = read_table(spark, data_dir, "vector_features")
-    geom = parse_wkt("wkt", "srid")
-    df = raw.select("layer", geom.alias("geom"))
+    df = with_geometry(read_table(spark, data_dir, "vector_features")).select("layer", "geom")
     ok = F.col("geom.valid")
     return df.groupBy("layer").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
 from tessella.functions import measures as M
-from tessella.functions.wkt import parse_wkt
-from tessella.plans.vector import canonical_wkt
+from tessella.functions.wkt import parse_wkt, with_geometry
+from tessella.plans.vector import canonical_wkt, shortest_decimal
 
 CASES = [
     ("POINT (1 2)", True, "POINT", 1),
@@ -52,3 +52,24 @@ def test_canonical_wkt_round_trip(spark):
     again = spark.createDataFrame([(o,) for o in out], "wkt string").select(
         canonical_wkt(F.col("wkt")).alias("c")).collect()
     assert [r.c for r in again] == out
+
+
+def test_numbers_read_back_to_the_same_double(spark):
+    values = [1.5, -3.0, 0.00012, -1.2345678901234567e-7, 1e-5, 12345678.0, 1.25e10, 123456789.125, -9.87e20, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r.t for r in df.select(shortest_decimal(F.col("v")).alias("t")).collect()]
+    assert [float(t) for t in texts] == values
+    assert not any("E" in t or t.endswith(".0") for t in texts)
+
+
+def test_long_lines_are_written_in_linear_time(spark):
+    text = "LINESTRING (" + ", ".join(f"{i}.50 {i}" for i in range(20_000)) + ")"
+    out = spark.createDataFrame([(text,)], "wkt string").select(canonical_wkt(F.col("wkt")).alias("c")).first().c
+    assert out == text.replace(".50", ".5")
+
+
+def test_conditions_on_a_geometry_do_not_copy_the_parse(spark):
+    df = spark.createDataFrame([("POINT (1 2)",)], "wkt string")
+    once = with_geometry(df)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+    used = with_geometry(df).filter("geom.valid and geom.gtype = 'POINT'").select("geom.srid", "geom.nverts")
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == once == 1
