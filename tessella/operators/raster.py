@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessella.functions.geodesy import let
+
 TILE = 16  # cells per tile side in the global index
 
 
@@ -134,20 +136,27 @@ def explode_cells(tiles: DataFrame, bands: list[int], with_centre: bool = False)
 def band_stats(values: Column) -> Column:
     """Count, sum, mean, population deviation, min and max of the non-NULL
     values of an array, computed inside the row (no shuffle)."""
-    vals = F.filter(values, lambda v: v.isNotNull())
-    n = F.size(vals)
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
-    mean = total / n
-    var = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean)) / n
-    has = n > 0
-    return F.struct(
-        n.cast("bigint").alias("count"),
-        F.when(has, total).alias("sum"),
-        F.when(has, mean).alias("mean"),
-        F.when(has, F.sqrt(var)).alias("stddev"),
-        F.when(has, F.array_min(vals)).alias("min"),
-        F.when(has, F.array_max(vals)).alias("max"),
-    )
+    def about_mean(t: Column) -> Column:
+        square = F.aggregate(t["vals"], F.lit(0.0), lambda acc, v: acc + (v - t["mean"]) * (v - t["mean"]))
+        has = t["n"] > 0
+        return F.struct(
+            t["n"].cast("bigint").alias("count"),
+            F.when(has, t["total"]).alias("sum"),
+            F.when(has, t["mean"]).alias("mean"),
+            F.when(has, F.sqrt(square / t["n"])).alias("stddev"),
+            F.when(has, F.array_min(t["vals"])).alias("min"),
+            F.when(has, F.array_max(t["vals"])).alias("max"),
+        )
+
+    def sums(vals: Column) -> Column:
+        total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
+        return F.struct(vals.alias("vals"), F.size(vals).alias("n"), total.alias("total"))
+
+    def with_mean(t: Column) -> Column:
+        return t.withField("mean", F.when(t["n"] > 0, t["total"] / t["n"]))
+
+    # Each intermediate is bound once, so the work is linear in the number of values.
+    return let(let(let(F.filter(values, lambda v: v.isNotNull()), sums), with_mean), about_mean)
 
 
 def cells_to_tiles(cells: DataFrame, value: str, keys=("coverage",)) -> DataFrame:

@@ -380,9 +380,8 @@ def raster_vector_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area of each parish covered by each red-band value, with cells on the
     parish border cut exactly at the border.
 
-    Cells whose square meets the outline are clipped against the parish rings
-    (Sutherland-Hodgman on the convex square, exact); cells with the centre
-    inside and no contact with the outline count whole.
+    Cells whose square meets the outline get the area of the parish inside the
+    square; cells with the centre inside and no contact with the outline count whole.
     """
     raw = tiles(spark, data_dir, "imagery")
     grid = R.grid_of(raw)
@@ -392,17 +391,15 @@ def raster_vector_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     border = Z.border_cells(edges, grid)
     inside = Z.span_cells(_zone_spans(z, grid)).join(border, ["id", "px", "py"], "left_anti").withColumn(
         "area", F.lit(cell_area))
-    rings = z.select(F.col("zone_id").alias("id"), F.flatten(F.transform(
+    polygons = z.select(F.col("zone_id").alias("id"), F.transform(
         F.filter(F.flatten(F.transform("geom.members", lambda m: m["prims"])), lambda p: p["kind"] == "POLYGON"),
-        lambda p: p["rings"])).alias("rings"))
+        lambda p: p["rings"]).alias("polygons"))
     xa = grid.x0 + F.col("px") * grid.sx
     xb = xa + grid.sx
     yb = grid.y0 + F.col("py") * grid.sy
     ya = yb + grid.sy
-    b = border.join(rings, "id").select(
-        "id", "px", "py", F.abs(F.aggregate("rings", F.lit(0.0), lambda acc, r: acc + F.when(
-            F.lit(True), Z.ring_box_area(r, F.least(xa, xb), F.least(ya, yb), F.greatest(xa, xb), F.greatest(ya, yb)))
-        )).alias("area"))
+    b = border.join(polygons, "id").select("id", "px", "py", Z.polygon_box_area(
+        F.col("polygons"), F.least(xa, xb), F.least(ya, yb), F.greatest(xa, xb), F.greatest(ya, yb)).alias("area"))
     parts = inside.unionByName(b.select("id", "px", "py", "area")).filter(F.col("area") > 0)
     cells = R.explode_cells(R.resolve_tiles(raw), [1]).filter(F.col("b1").isNotNull()).select("px", "py", "b1")
     return parts.join(cells, ["px", "py"]).groupBy(F.col("id").alias("zone_id"), F.col("b1").alias("value")).agg(

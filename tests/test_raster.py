@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from tessella.functions.wkt import parse_wkt
 from tessella.operators import raster as R
+from tessella.operators.zonal import polygon_box_area
 from tessella.plans.raster import ndvi
 
 BAND_T = "array<struct<pixel_type:string,nodata:double,values:array<double>>>"
@@ -56,3 +58,13 @@ def test_ndvi_values_and_no_data(spark):
     df = spark.createDataFrame([(1.0, 3.0), (0.0, 0.0), (None, 2.0)], "b1 double, b4 double")
     out = [r.v for r in df.select(ndvi(F.col("b1"), F.col("b4")).alias("v")).collect()]
     assert out == [0.5, None, None]
+
+
+def test_area_of_a_polygon_in_a_box(spark):
+    shell = "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4))"
+    boxes = [(shell, 2, 2, 5, 5, 8.0), (shell, -5, -5, 20, 20, 96.0), (shell, 11, 0, 12, 5, 0.0), (shell, 4, 4, 6, 6, 0.0),
+             ("POLYGON ((0 0, 0 4, 4 0, 0 0))", 0, 0, 2, 3, 5.5), ("POLYGON ((0 0, 4 0, 0 4, 0 0))", 1, 1, 3, 3, 2.0)]
+    df = spark.createDataFrame([(w, *map(float, r)) for w, *r in boxes], "wkt string, xa double, ya double, xb double, yb double, want double")
+    polygons = F.transform(F.col("g.members")[0]["prims"], lambda p: p["rings"])
+    got = df.withColumn("g", parse_wkt("wkt")).select("want", polygon_box_area(polygons, *map(F.col, ("xa", "ya", "xb", "yb"))).alias("area"))
+    assert all(abs(r.area - r.want) < 1e-9 for r in got.collect())
