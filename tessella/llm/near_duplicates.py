@@ -152,44 +152,35 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Add to pairs ``a, b`` their number of ``common`` shingles, that of ``a``, and whether they are ``similar``."""
+    """Add the shingles of ``a`` and ``b`` to pairs, and whether they are ``similar``."""
     set_a, set_b = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"set_{n}")) for n in "ab")
     return pairs.join(set_a, "a").join(set_b, "b") \
-        .withColumn("size", F.size("set_a")).withColumn("common", F.size(F.array_intersect("set_a", "set_b"))) \
-        .withColumn("similar", F.col("common") >= similarity * (F.col("size") + F.size("set_b") - F.col("common")))
+        .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))) \
+        .withColumn("similar", F.col("common") >= similarity * (F.size("set_a") + F.size("set_b") - F.col("common")))
 
 
 def similar_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect all nodes of at least ``similarity`` that share a bucket.
+    """Links ``a, b`` that connect the nodes of at least ``similarity`` that share a bucket.
 
     Comparing all pairs of a bucket would take the square of its size. Instead
     its members are compared with one centre, the member with the most company
     over all its buckets; in a group of copies that is the text they derive
-    from. Those similar to it are connected. Another member can share with any
-    other at most what it shares with the centre, and those of its remaining
-    shingles that other members have too. Few pairs can still be similar within
-    that bound and their sizes, and these are compared as well.
+    from. A member that is not similar to it can only be similar to one that
+    departs from the centre in the same way. So for each shingle that is not in
+    the centre's text, the members that have it get a centre of their own.
     """
     centres = members.groupBy("key").agg(F.max(F.struct("company", "node")).alias("centre"))
-    met = settle(members.join(centres, "key").select("key", "members", F.col("node").alias("a"), F.col("centre.node").alias("b"))
-                 .filter("a <> b"))
-    pairs = met.groupBy("a", "b").agg((F.max("members") > 2).alias("crowded"))
+    pairs = members.join(centres, "key").filter(F.col("node") != F.col("centre.node")) \
+        .groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b")) \
+        .agg(F.max("company").alias("company"), (F.max("members") > 2).alias("crowded"))
     compared = settle(compare(pairs, sets, similarity).select(
-        "a", "b", "size", "common", "similar", F.when(F.col("crowded"), F.array_except("set_a", "set_b")).alias("others")))
-    others = compared.select("a", "b", F.explode("others").alias("shingle"))
-    elsewhere = others.join(others.groupBy("b", "shingle").count().filter("count > 1"), ["b", "shingle"]) \
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("elsewhere"))
-    reach = compared.join(elsewhere, ["a", "b"], "left") \
-        .withColumn("reach", (F.col("common") + F.coalesce("elsewhere", F.lit(0))) * (1 + 1 / similarity) + 1e-6)
-    placed = settle(met.filter("members > 2").join(reach.select("a", "b", "size", "reach", "similar"), ["a", "b"])
-                    .select("key", F.col("a").alias("node"), "size", "reach", "similar"))
-    least = placed.groupBy("key").agg(F.min("size").alias("least"))
-    loose = placed.filter("not similar").join(least, "key").filter("size + least <= reach")
-    possible = loose.alias("x").join(placed.alias("y"), F.expr(
-        "x.key = y.key and x.node <> y.node and x.size + y.size <= least(x.reach, y.reach)")) \
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return compared.union(compare(possible, sets, similarity).select("a", "b", "size", "common", "similar", F.lit(None))) \
-        .filter("similar").select("a", "b")
+        "a", "b", "similar", "company", F.when(F.col("crowded"), F.array_except("set_a", "set_b")).alias("others")))
+    departs = compared.select("a", "b", "similar", "company", F.explode("others").alias("shingle"))
+    guides = departs.groupBy("b", "shingle").agg(F.max(F.struct("company", "a")).alias("guide"), F.count(F.lit(1)).alias("n"))
+    second = departs.filter("not similar").join(guides.filter("n > 1"), ["b", "shingle"]) \
+        .select("a", F.col("guide.a").alias("b")).filter("a <> b").distinct()
+    return compared.filter("similar").select("a", "b") \
+        .union(compare(second, sets, similarity).filter("similar").select("a", "b"))
 
 
 def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
