@@ -28,6 +28,8 @@ from pyspark.sql.types import DoubleType
 # WGS 84 ellipsoid: semi-major axis in metres and inverse flattening.
 WGS84_A = 6378137.0
 WGS84_INV_F = 298.257223563
+#: Enough for all but nearly antipodal points; most batches stop after a few.
+MOST_ITERATIONS = 60
 # GRS 80 ellipsoid, used by the Polish 1992 grid (EPSG:2180).
 GRS80_A = 6378137.0
 GRS80_INV_F = 298.257222101
@@ -67,6 +69,7 @@ def _vincenty_np(lon1, lat1, lon2, lat2, a: float, inv_f: float, iterations: int
     lam = big_l.copy()
     with np.errstate(invalid="ignore", divide="ignore"):
         for _ in range(iterations):
+            last = lam
             sl, cl = np.sin(lam), np.cos(lam)
             ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
             cs = su1 * su2 + cu1 * cu2 * cl
@@ -76,24 +79,42 @@ def _vincenty_np(lon1, lat1, lon2, lat2, a: float, inv_f: float, iterations: int
             c2m = np.where(c2a == 0, 0.0, cs - 2.0 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
             c = f / 16.0 * c2a * (4.0 + f * (4.0 - 3.0 * c2a))
             lam = big_l + (1.0 - c) * f * sa * (sg + c * ss * (c2m + c * cs * (-1.0 + 2.0 * c2m * c2m)))
+            open_ends = np.abs(lam - last) > 1e-11
+            if not open_ends.any():
+                break
         u_sq = c2a * (a * a - b * b) / (b * b)
         big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
         big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
         d_sigma = big_b * ss * (c2m + big_b / 4.0 * (
             cs * (-1.0 + 2.0 * c2m * c2m) - big_b / 6.0 * c2m * (-3.0 + 4.0 * ss * ss) * (-3.0 + 4.0 * c2m * c2m)))
-        return np.where(ss == 0, 0.0, b * big_a * (sg - d_sigma))
+        return np.where(open_ends, np.nan, np.where(ss == 0, 0.0, b * big_a * (sg - d_sigma)))
 
 
 @pandas_udf(DoubleType())
 def _wgs84_distance(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
     out = _vincenty_np(lon1.to_numpy(dtype=float), lat1.to_numpy(dtype=float), lon2.to_numpy(dtype=float),
-                       lat2.to_numpy(dtype=float), WGS84_A, WGS84_INV_F, 8)
-    return pd.Series(out).where(~(lon1.isna() | lat1.isna() | lon2.isna() | lat2.isna()))
+                       lat2.to_numpy(dtype=float), WGS84_A, WGS84_INV_F, MOST_ITERATIONS)
+    return pd.Series(out).where(~np.isnan(out), None)
+
+
+@pandas_udf(DoubleType())
+def geodesic_length(lons: pd.Series, lats: pd.Series) -> pd.Series:
+    """Length in metres of lines on the WGS 84 ellipsoid, from arrays of their longitudes and latitudes."""
+    sizes = lons.map(len).to_numpy()
+    if not sizes.sum():
+        return pd.Series(0.0, index=lons.index)
+    lon, lat = np.concatenate(lons.tolist()).astype(float), np.concatenate(lats.tolist()).astype(float)
+    steps = np.zeros(len(lon) + 1)
+    steps[1:-1] = _vincenty_np(lon[:-1], lat[:-1], lon[1:], lat[1:], WGS84_A, WGS84_INV_F, MOST_ITERATIONS)
+    ends = np.cumsum(sizes)
+    steps[np.append(0, ends)] = 0.0  # from one line to the next
+    return pd.Series(np.add.reduceat(steps[:-1], np.minimum(ends - sizes, len(lon) - 1)) * (sizes > 0))
 
 
 def geodesic_distance(lon1, lat1, lon2, lat2) -> Column:
     """Geodesic distance in metres on the WGS 84 ellipsoid between two lon/lat
-    points (degrees): Vincenty's (1975) inverse formula, eight iterations.
+    points (degrees): Vincenty's (1975) inverse formula. NULL for
+    the few pairs on opposite sides of the globe for which it does not converge.
 
     Evaluated on Arrow batches with numpy. A native expression of the same
     formula is iterative, and the optimizer would substitute every iteration

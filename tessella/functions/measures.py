@@ -65,13 +65,24 @@ def total_area(geom: Column) -> Column:
 
 
 def _ring_moments(ring: Column) -> Column:
-    """struct<a, mx, my>: signed area and first moments (times area) of a ring."""
+    """struct<a, mx, my>: signed area and first moments (times area) of a ring.
+
+    Sums are taken about the first vertex: far from the origin of the
+    coordinates they would lose centimetres.
+    """
     def cross(a, b):
         return a["x"] * b["y"] - b["x"] * a["y"]
-    return F.struct(
-        (_pairs_sum(ring, cross) / 2.0).alias("a"),
-        (_pairs_sum(ring, lambda a, b: (a["x"] + b["x"]) * cross(a, b)) / 6.0).alias("mx"),
-        (_pairs_sum(ring, lambda a, b: (a["y"] + b["y"]) * cross(a, b)) / 6.0).alias("my"))
+
+    def about_origin(moved: Column) -> Column:
+        return F.struct(
+            (_pairs_sum(moved, cross) / 2.0).alias("a"),
+            (_pairs_sum(moved, lambda a, b: (a["x"] + b["x"]) * cross(a, b)) / 6.0).alias("mx"),
+            (_pairs_sum(moved, lambda a, b: (a["y"] + b["y"]) * cross(a, b)) / 6.0).alias("my"))
+
+    first = F.get(ring, F.lit(0))
+    moved = F.transform(ring, lambda p: F.struct((p["x"] - first["x"]).alias("x"), (p["y"] - first["y"]).alias("y")))
+    return let(let(moved, about_origin), lambda m: F.struct(
+        m["a"].alias("a"), (m["mx"] + m["a"] * first["x"]).alias("mx"), (m["my"] + m["a"] * first["y"]).alias("my")))
 
 
 def centroid(geom: Column) -> Column:

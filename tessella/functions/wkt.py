@@ -69,9 +69,7 @@ def _tagged(keyword: str, body: str) -> str:
 
 _SINGLE = "(?:" + "|".join(_tagged(k, v) for k, v in _BODIES.items()) + ")"
 _GC1 = _tagged("GEOMETRYCOLLECTION", rf"\(\s*+{_SINGLE}(?:\s*+,\s*+{_SINGLE})*+\s*+\)")
-_ANY1 = rf"(?:{_SINGLE}|{_GC1})"
-_GC2 = _tagged("GEOMETRYCOLLECTION", rf"\(\s*+{_ANY1}(?:\s*+,\s*+{_ANY1})*+\s*+\)")
-GRAMMAR = rf"^\s*+(?:{_SINGLE}|{_GC2})\s*+$"
+GRAMMAR = rf"^\s*+(?:{_SINGLE}|{_GC1})\s*+$"
 
 _SRID_PREFIX = r"^\s*SRID\s*=\s*([-+]?\d+)\s*;\s*"
 _TYPE_HEAD = r"^\s*([A-Z]+)\s*(ZM|Z|M)?\s*(EMPTY|\()"
@@ -268,6 +266,7 @@ def parsed_layer(df, text_col: str = "wkt", srid_col: str | None = "srid"):
         *[F.col(c) for c in df.columns],
         F.when(F.col(text_col).isNull(), F.lit("null text"))
         .when(F.trim(F.col(text_col)) == "", F.lit("empty text"))
+        .when(F.rlike(text_col, F.lit(r"(?is)GEOMETRYCOLLECTION[^A-Z]*\(.*GEOMETRYCOLLECTION")), F.lit("collection inside a collection"))
         .when(~F.upper(F.regexp_replace(F.trim(F.col(text_col)), r"(?i)^SRID\s*=\s*[-+]?\d+\s*;\s*", ""))
               .rlike(GRAMMAR), F.lit("malformed WKT"))
         .otherwise(F.lit("polygon ring unclosed or shorter than 4 points")).alias("reason"))

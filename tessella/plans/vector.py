@@ -375,7 +375,7 @@ def curve_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return out
 
 
-def _interleave(cx: Column, cy: Column, bits: int = 16) -> Column:
+def _interleave(cx: Column, cy: Column, bits: int = 31) -> Column:
     """Z-order (Morton) key of two non-negative cell indices."""
     key = F.lit(0).cast("long")
     for b in range(bits):
@@ -405,7 +405,7 @@ def spatial_layout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cx = F.floor(F.col("xmin") / cell).cast("long")
     cy = F.floor(F.col("ymin") / cell).cast("long")
     laid = boxed.select("*", cx.alias("cell_x"), cy.alias("cell_y")).select(
-        "*", _interleave(F.col("cell_x").bitwiseAND(0xFFFF), F.col("cell_y").bitwiseAND(0xFFFF)).alias("zkey"),
+        "*", _interleave(F.col("cell_x") + (1 << 30), F.col("cell_y") + (1 << 30)).alias("zkey"),
         F.concat_ws("_", F.floor(F.col("cell_x") / block).cast("string"),
                     F.floor(F.col("cell_y") / block).cast("string")).alias("block"))
     if out_dir:
