@@ -135,7 +135,8 @@ def count_labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen.update(("shape", shape, label) for shape, label in zip(tokens.shapes, labels, strict=True))
             for name in ("near", "same"):
                 seen.update((name, str(labels[a]), labels[b]) for a, b in getattr(tokens, name))
-        yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["part", "key", "label", "n"])
+        if seen:
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["part", "key", "label", "n"])
 
 
 def learn_potentials(documents: DataFrame, texts: int = SAMPLE_TEXTS) -> Potentials:

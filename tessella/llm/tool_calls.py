@@ -112,6 +112,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, Any]]) ->
                                                F.col("tool").alias("name")))
     message = F.to_json(F.struct(F.col("text").alias("content"), "role", call.alias("tool_call"),
                                  F.when(F.col("kind") == 1, F.col("call_id")).alias("tool_call_id")))
-    return linked.select("conv_id", F.coalesce("at", "turn").alias("at"), F.coalesce("step", F.lit(0)).alias("step"),
+    own_place = F.col("at").isNull() | (F.col("kind") == 0) & (F.col("turn") > F.col("called"))
+    return linked.select("conv_id", F.when(own_place, F.col("turn")).otherwise(F.col("at")).alias("at"),
+                         F.when(own_place, 0).otherwise(F.col("step")).alias("step"),
                          F.greatest("kind", F.lit(0)).alias("part"), "call_id", "role", status.alias("status"), "errors",
                          message.alias("message"))

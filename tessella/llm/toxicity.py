@@ -61,7 +61,8 @@ def count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = set(WORD_LETTERS.findall(text.lower()))
             seen.update((w[:n], toxic) for w, n in {(w[:n], n) for w in words for n in STEM_LENGTHS if len(w) >= n})
         stems = sorted({stem for stem, _ in seen})
-        yield pd.DataFrame({"stem": stems, "toxic": [seen[s, 1] for s in stems], "other": [seen[s, 0] for s in stems]})
+        if stems:
+            yield pd.DataFrame({"stem": stems, "toxic": [seen[s, 1] for s in stems], "other": [seen[s, 0] for s in stems]})
 
 
 def learn_lexicon(sample: DataFrame, entries: int = LEXICON_ENTRIES) -> list[str]:
