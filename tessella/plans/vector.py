@@ -7,12 +7,13 @@ works on the parsed struct. No job collects a layer to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.functions import measures as M
 from tessella.functions.geodesy import PL_1992, let, tm_inverse_struct
 from tessella.functions.wkt import GRAMMAR, has_arcs, parsed_layer, with_geometry
+from tessella.session import checkpoint_dir
 from tessella.sources.tables import read_table
 
 
@@ -327,16 +328,26 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_serial_ids(df: DataFrame, name: str) -> DataFrame:
-    """Add a column of serial numbers 1..n to a DataFrame (order unspecified)."""
-    from pyspark.sql import Window
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    """Add a column of serial numbers 1..n, in the order in which ``df`` has its rows.
+
+    The rows are checkpointed first: numbers come from a row's partition and
+    place there, which must not change between the two times they are read.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = df.checkpoint().withColumn("_id", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_id", 33))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window without a partition key is fine here.
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, F.col("_off") + F.col("_pos") + 1).drop("_mid", "_part", "_pos", "_off")
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return tagged.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_off") + place + 1).drop("_id", "_part", "_off")
+
+
+def sorted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All buildings with their areas, numbered and returned in alphabetical order."""
+    prim = _at(_at(F.col("geom.members"), 0)["prims"], 0)
+    buildings = _polygons(features(spark, data_dir), "buildings").select("feature_id", "name", M.polygon_area(prim).alias("area"))
+    ordered = buildings.orderBy(F.col("name").asc_nulls_last(), "feature_id")
+    return with_serial_ids(ordered, "position").select("position", "feature_id", "name", "area").orderBy("position")
 
 
 def layer_reproject(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,19 @@ def test_full_load_writes_every_output(spark, tmp_path):
     assert exported.count() == 2 and all(r.geography.startswith("0101000020E6100000") for r in exported.collect())
     assert spark.read.parquet(f"{out}/audit").first().input_rows == 6
     assert spark.read.parquet(f"{out}/quarantine").filter(F.col("reason").isNotNull()).count() == 2
+
+
+def test_versions_follow_changes_across_days(spark):
+    # Invented customers.
+    rows = [("f1", 1, "Ann", " A@x.org", "2025-01-01 10:00:00"), ("f1", 2, "Ann", "a@x.org ", "2025-01-01 10:00:00"),
+            ("f1", 2, "Ann", "a@x.org ", "2025-01-01 10:00:00"), ("f2", 1, "Ann", "a@x.org", "2025-01-03 10:00:00"),
+            ("f3", 1, "Anne", "a@x.org", "2025-01-04 09:00:00"), ("f3", 2, "Ann", "A@X.ORG", "2025-01-04 09:00:00"),
+            ("f4", 1, None, "a@x.org", "2025-02-01 00:00:00"), ("f4", 2, None, "b@x.org", "2025-02-01 00:00:00"),
+            ("f4", 3, "No", "  ", "2025-02-01 00:00:00"), ("f4", 4, "No", None, "2025-02-01 00:00:00")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, first_name string, email string, received_at string") \
+        .selectExpr("*", "'' as last_name", "cast(null as string) as lat", "'1' as long").withColumn("received_at", F.col("received_at").cast("timestamp"))
+    got = C.versions_of(df).select("email", "version", "first_name", "file_name", "line_no",
+                                           F.date_format("valid_to", "MM-dd").alias("until"), "row_count").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("a@x.org", 1, "Ann", "f1", 1, "01-04", 3), ("a@x.org", 2, "Anne", "f3", 1, "01-04", 1), ("a@x.org", 3, "Ann", "f3", 2, "02-01", 1),
+        ("a@x.org", 4, None, "f4", 1, None, 1), ("b@x.org", 1, None, "f4", 2, None, 1)], key=str)

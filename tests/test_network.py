@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tessella.operators.components import connected_components
 from tessella.operators.network import arcs_by_direction, path_links, shortest_paths, with_region
 
 
@@ -28,3 +29,10 @@ def test_detours_penalties_and_islands(spark, monkeypatch):
     assert {r.leg_id: r.cost for r in costs.collect()} == {1: 11 + 2 * 11, 2: 5, 3: 1, 4: 9999, 6: 0}
     steps = path_links(legs, preds).groupBy("leg_id").agg(F.count("*").alias("n")).collect()
     assert {r.leg_id: r.n for r in steps} == {1: 33, 2: 5, 3: 1, 4: 1}
+
+
+def test_components_of_a_chain_a_ring_and_a_pair(spark):
+    links = [(i, i + 1) for i in range(40, 0, -1)] + [(100, 101), (101, 102), (102, 100), (200, 201), (201, 200), (300, 300)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    roots = {r.node: r.root for r in got}
+    assert roots == {**dict.fromkeys(range(1, 42), 1), **dict.fromkeys((100, 101, 102), 100), **dict.fromkeys((200, 201), 200)}

@@ -58,3 +58,10 @@ def test_attribute_stats_match_sql(spark, data_root):
             (w[1], w[2], w[3], w[4], w[8])
         for a, b in ((g.elev_min, w[5]), (g.elev_max, w[6]), (g.elev_mean, w[7])):
             assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_buildings_are_numbered_in_order(spark, data_root):
+    rows = vector.sorted_report(spark, f"{data_root}/sf0.001").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.name is None, r.name or "", r.feature_id) for r in rows]
+    assert rows and keys == sorted(keys)
