@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessella.session import checkpoint_dir
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Checkpoint rows that are read several times, in the session's shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+from tessella.session import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -26,8 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessella.functions.geodesy import let
+from tessella.session import settle
 
 TILE = 16  # cells per tile side in the global index
+#: Tile keys that are sent to every task, at most: about 50 MB.
+MOST_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -80,15 +83,22 @@ def resolve_tiles(tiles: DataFrame) -> DataFrame:
     """One tile per (coverage, tx, ty), no-data as NULL; overlaps resolved per
     cell in favour of the larger rid.
 
-    The conflict check shuffles only tile keys. Conflicting groups are
+    Places with several tiles are found from the tile keys alone, and stored, so
+    that their number is known: without any, the tiles pass as they are, and few
+    of them are sent to the tiles rather than the other way round. Such groups are
     exploded, merged with ``max_by`` per cell (map-side partial aggregation
     makes even a very large group of copies cheap) and packed back into one
     tile; all other tiles are never exploded.
     """
-    tiles = null_nodata(tiles)
     keys = ["coverage", "tx", "ty"]
-    dup_keys = (tiles.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(*keys, F.lit(True).alias("_dup")))
+    dup_keys = settle(tiles.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                      .filter(F.col("_n") > 1).select(*keys, F.lit(True).alias("_dup")))
+    repeated = dup_keys.count()
+    tiles = null_nodata(tiles)
+    if not repeated:
+        return tiles
+    if repeated <= MOST_BROADCAST_KEYS:
+        dup_keys = F.broadcast(dup_keys)
     flagged = tiles.join(dup_keys, keys, "left")
     clean = flagged.filter(F.col("_dup").isNull()).drop("_dup")
     dup = flagged.filter(F.col("_dup")).drop("_dup")

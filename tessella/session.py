@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tessella",
@@ -58,3 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(folder)
         return sc.getCheckpointDir() or folder
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint rows that several later steps read, so that they are computed once.
+
+    They go to the shared checkpoint folder, so this is meant for narrow rows
+    (ids, sizes, digests) rather than for texts or tiles.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
