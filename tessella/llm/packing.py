@@ -28,7 +28,7 @@ END_OF_TEXT = 2
 #: Pieces that one task packs: enough that the few windows it leaves unfilled do not count.
 SHARD_PIECES = 50_000
 #: Entries that each of the two caches of a Python worker may hold.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_200_000
 #: Texts whose words are held as Python strings at a time.
 TEXTS_AT_ONCE = 200
 
@@ -59,7 +59,7 @@ class WordTokens:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _learn(self, chunks: set[str]) -> None:
         """Cache the ids of ``chunks``, which hold no white space."""
         for cache in (self.chunks, self.words):
             if len(cache) > CACHED_WORDS:
@@ -81,7 +81,7 @@ class WordTokens:
         found = set().union(*filter(None, split))
         if missing := found.difference(self.chunks):
             kept = {c: self.chunks[c] for c in found - missing} if len(self.chunks) > CACHED_WORDS else {}
-            self._learn(sorted(missing))
+            self._learn(missing)
             self.chunks |= kept
         return [self._whole(text).tobytes() if chunks is None else b"".join(map(self.chunks.__getitem__, chunks))
                 for text, chunks in zip(texts, split, strict=True)]
@@ -115,7 +115,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, window: int = WIN
                              for at in range(0, total, window)]
             table = np.array(rows, np.int64).reshape(-1, 5)
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].array.take(table[:, 0]),
+                "doc_id": batch["doc_id"].to_numpy(object)[table[:, 0]],
                 **{name: table[:, i] for i, name in enumerate(("start", "length", "ids_crc32", "doc_tokens"), 1)}})
 
     texts = documents.select(F.col(id_column).cast("string").alias("doc_id"),
