@@ -131,9 +131,20 @@ def search(vectors: DataFrame, queries: Column, nearest: int = NEAREST) -> DataF
     asked = valid.filter(queries)
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toPandas()
-    curves = fit_curves(np.stack(sample["embedding"]).astype(float), common["count"], nearest)
+    known = np.stack(sample["embedding"]).astype(float)
+    curves = fit_curves(known, common["count"], nearest)
     ranges = max(1, min(common["count"] // RANGE_VECTORS, SAMPLE_VECTORS // 4))
 
+    def with_least(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add the score that the nearest of all must reach, as enough vectors of the sample do."""
+        place = max(0, len(known) - nearest - 1)
+        for batch in batches:
+            least = np.full(len(batch), -np.inf)
+            for start in range(0, len(batch) if len(known) > nearest else 0, 256):
+                points = np.stack(batch["embedding"].iloc[start:start + 256]).astype(float)
+                least[start:start + 256] = np.partition(points @ known.T, place, axis=1)[:, place]
+            yield batch.assign(least=least)
+
     def dealt(window: float):
         """Send every vector, for each curve, to the ranges within ``window`` of its place."""
         def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,14 +166,16 @@ def search(vectors: DataFrame, queries: Column, nearest: int = NEAREST) -> DataF
             for start in range(0, len(asking), 256):
                 part = asking.iloc[start:start + 256]
                 answers = nearest_of(np.stack(part["embedding"]).astype(float), points, ids, nearest + 1)
-                found += [pd.DataFrame({"asked": q, "vec_id": i, "score": s})
-                          for q, (i, s) in zip(part["vec_id"], answers, strict=True)]
+                for query, least, (near, scores) in zip(part["vec_id"], part["least"], answers, strict=True):
+                    enough = scores >= least - 1e-9 * (1 + abs(least))
+                    found.append(pd.DataFrame({"asked": query, "vec_id": near[enough], "score": scores[enough]}))
         return pd.concat(found) if found else pd.DataFrame({"asked": [], "vec_id": [], "score": []})
 
-    spread = "vec_id long, embedding array<float>, curve int, range int"
+    vector, spread = "vec_id long, embedding array<float>", "curve int, range int"
     order = ["curve", "range"]
-    met = distinct.select("vec_id", "embedding").mapInPandas(dealt(curves.window), spread).groupBy(*order) \
-        .cogroup(compared.mapInPandas(dealt(0.0), spread).groupBy(*order)) \
+    asking = distinct.select("vec_id", "embedding").mapInPandas(with_least, f"{vector}, least double") \
+        .mapInPandas(dealt(curves.window), f"{vector}, least double, {spread}")
+    met = asking.groupBy(*order).cogroup(compared.mapInPandas(dealt(0.0), f"{vector}, {spread}").groupBy(*order)) \
         .applyInPandas(compare, "asked long, vec_id long, score double")
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     merged = met.groupBy("asked", "vec_id").agg(F.max("score").alias("score")) \
