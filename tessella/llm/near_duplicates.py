@@ -27,6 +27,10 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: A pair of similarity 0.8 shares no band with a probability of 2 in 10,000.
 BANDS, BAND_WIDTH = 28, 6
+#: Members of a group of copies that one block compares with the whole group.
+BLOCK_MEMBERS = 2000
+#: 64-bit words of the bitmap of what a text lacks of its centre.
+LACK_WORDS = 4
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -160,27 +164,64 @@ def compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def similar_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect the nodes of at least ``similarity`` that share a bucket.
-
-    Comparing all pairs of a bucket would take the square of its size. Instead
-    its members are compared with one centre, the member with the most company
-    over all its buckets; in a group of copies that is the text they derive
-    from. A member that is not similar to it can only be similar to one that
-    departs from the centre in the same way. So for each shingle that is not in
-    the centre's text, the members that have it get a centre of their own.
+    """Links ``a, b`` that connect all nodes of at least ``similarity`` that share a bucket.
+
+    Comparing the texts of all pairs of a bucket would take the square of its
+    size. Instead its members are compared with one centre, the member with the
+    most company over all its buckets; in a group of copies that is the text
+    they derive from. For each shingle that is not in the centre's text, the
+    members that have it get a centre of their own. Pairs that are still apart
+    then are compared unless their distances from the centre rule them out.
     """
     centres = members.groupBy("key").agg(F.max(F.struct("company", "node")).alias("centre"))
     pairs = members.join(centres, "key").filter(F.col("node") != F.col("centre.node")) \
         .groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b")) \
         .agg(F.max("company").alias("company"), (F.max("members") > 2).alias("crowded"))
+    lacks = [F.when(F.col("crowded"), F.expr(
+        "aggregate(array_except(set_b, set_a), 0L, (bits, s) -> "
+        f"if((shiftright(s, 6) & {LACK_WORDS - 1}) = {i}, bits | shiftleft(1L, s & 63), bits))")).alias(f"lacks_{i}")
+        for i in range(LACK_WORDS)]
     compared = settle(compare(pairs, sets, similarity).select(
-        "a", "b", "similar", "company", F.when(F.col("crowded"), F.array_except("set_a", "set_b")).alias("others")))
+        "a", "b", "similar", "company", "crowded", "common", F.size("set_a").alias("size"), F.size("set_b").alias("centre_size"),
+        F.when(F.col("crowded"), F.array_except("set_a", "set_b")).alias("others"), *lacks))
     departs = compared.select("a", "b", "similar", "company", F.explode("others").alias("shingle"))
     guides = departs.groupBy("b", "shingle").agg(F.max(F.struct("company", "a")).alias("guide"), F.count(F.lit(1)).alias("n"))
-    second = departs.filter("not similar").join(guides.filter("n > 1"), ["b", "shingle"]) \
-        .select("a", F.col("guide.a").alias("b")).filter("a <> b").distinct()
-    return compared.filter("similar").select("a", "b") \
-        .union(compare(second, sets, similarity).filter("similar").select("a", "b"))
+    guided = settle(departs.filter("not similar").join(guides.filter("n > 1"), ["b", "shingle"])
+                    .groupBy("a", "b", F.col("guide.a").alias("guide")).agg(F.count(F.lit(1)).alias("shared")))
+    second = guided.select("a", F.col("guide").alias("b")).filter("a <> b").distinct()
+    links = settle(compared.filter("similar").select("a", "b")
+                   .union(compare(second, sets, similarity).filter("similar").select("a", "b")))
+    shared = guided.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    apart = pairs_apart(compared.filter("crowded").drop("others", "company"), shared, connected_components(links), similarity)
+    return links.union(compare(apart, sets, similarity).filter("similar").select("a", "b"))
+
+
+def pairs_apart(compared: DataFrame, shared: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` with a common centre that no links connect yet and that can have ``similarity``.
+
+    Two texts have in common at most what neither lacks of the centre's text,
+    and of their other shingles those that occur in several texts (``shared``).
+    What one lacks and the other does not is counted from bitmaps, which can
+    only make it less. So no similar pair is left out.
+    """
+    profiles = settle(compared.join(shared, ["a", "b"], "left").join(roots.withColumnRenamed("node", "a"), "a", "left").select(
+        F.col("b").alias("centre"), "a", "similar", "size", "centre_size", (F.col("centre_size") - F.col("common")).alias("lacking"),
+        F.when(F.col("similar"), F.col("size") - F.col("common")).otherwise(F.coalesce("shared", F.lit(0))).alias("shared"),
+        F.coalesce("root", "a").alias("root"), *(f"lacks_{i}" for i in range(LACK_WORDS))))
+    blocks = profiles.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
+    profiles = profiles.join(blocks, "centre")
+    unlike = profiles.filter("not similar").withColumn("block", F.expr("pmod(xxhash64(a), blocks)"))
+    others = profiles.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+
+    def only(one: str, other: str) -> str:
+        return " + ".join(f"bit_count({one}.lacks_{i} & ~{other}.lacks_{i})" for i in range(LACK_WORDS))
+
+    lacking = f"greatest(x.lacking + {only('y', 'x')}, y.lacking + {only('x', 'y')})"
+    common = f"(x.centre_size - {lacking} + least(x.shared, y.shared))"
+    return unlike.alias("x").join(others.alias("y"), F.expr(
+        "x.centre = y.centre and x.block = y.block and x.root <> y.root and (y.similar or x.a < y.a) "
+        f"and {common} >= {similarity}D * (x.size + y.size - {common})")) \
+        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
 
 def find_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",

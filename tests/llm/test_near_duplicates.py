@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tessella.llm.near_duplicates import dart_signature, find_near_duplicates
+from tessella.llm.near_duplicates import dart_signature, find_near_duplicates, similar_links
 
 
 def words(rng, n):
@@ -68,6 +68,15 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sum(sizes.values()) == len(rows)
 
 
+def test_a_member_unlike_the_centre_is_linked_to_any_other_it_resembles(spark):
+    centre, lighter = set(range(100)), set(range(10, 100))
+    sets = {1: centre, 2: lighter, 3: set(range(12, 100)) | set(range(200, 212)), 4: set(range(50)) | set(range(300, 350))}
+    members = spark.createDataFrame([(7, node, 4, 9 - node) for node in sets], "key long, node long, members long, company long")
+    shingles = spark.createDataFrame([(node, sorted(s)) for node, s in sets.items()], "node long, shingles array<int>")
+    links = {frozenset((r.a, r.b)) for r in similar_links(members, shingles, 0.8).collect()}
+    assert links == {frozenset((1, 2)), frozenset((2, 3))}  # 3 has no shingle in common with 2 that the centre lacks
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string, node long, bands string"
     assert find_near_duplicates(spark.createDataFrame([], schema)).count() == 0
