@@ -49,7 +49,8 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts that hold one of these go through the tokenizer whole; it keeps added tokens in one piece.
+        self.unsplit = [*SEPARATORS, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -77,7 +78,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
-        split = [None if any(c in text for c in SEPARATORS) else text.split() for text in texts]
+        split = [None if any(c in text for c in self.unsplit) else text.split() for text in texts]
         found = set().union(*filter(None, split))
         if missing := found.difference(self.chunks):
             kept = {c: self.chunks[c] for c in found - missing} if len(self.chunks) > CACHED_WORDS else {}

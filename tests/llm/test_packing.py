@@ -3,11 +3,12 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tessella.llm.packing import WordTokens, cut_into_pieces, fill_windows, pack
 
 TEXTS = ["", "  a ", "Hello, hello World's end... 12²½ don't", "it's\x1cb", "İstanbul ΑΣ x́y é <|endoftext|>", "日本語 テスト　a\xa0b",
-         "I'LL we've ǅ ß ẞ!?", "word " * 30_000]
+         "I'LL we've ǅ ß ẞ!?", "word " * 30_000, "a <|endoftext|> b", "A<|startoftext|>b <|ENDOFTEXT|> <|endoftext|"]
 
 
 @pytest.fixture(scope="module")
@@ -16,10 +17,10 @@ def path():
 
 
 def test_cached_words_give_the_ids_of_whole_texts(path):
-    tokens = WordTokens(path)
+    tokens, plain = WordTokens(path), Tokenizer.from_file(path)
     for _ in range(2):  # the second time from the cache
         got = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(TEXTS)]
-        assert got == [tokens.tokenizer.encode(t, add_special_tokens=False).ids for t in TEXTS]
+        assert got == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
 def test_windows_are_filled_as_well_as_they_can_be():
