@@ -65,7 +65,8 @@ class WordTokens:
         for cache in (self.chunks, self.words):
             if len(cache) > CACHED_WORDS:
                 cache.clear()
-        plain = {c: WORDS.findall(c.lower()) for c in chunks if PLAIN.fullmatch(c)}
+        # Some capitals of the plain range, such as Ɛ, have small forms outside it.
+        plain = {c: WORDS.findall(c.lower()) for c in chunks if PLAIN.fullmatch(c) and PLAIN.fullmatch(c.lower())}
         missing = [w for w in dict.fromkeys(w for words in plain.values() for w in words) if w not in self.words]
         ids = self._whole(" ".join(missing))
         data, start = ids.tobytes(), 0

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -23,6 +24,16 @@ def test_cached_words_give_the_ids_of_whole_texts(path):
         assert got == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_random_latin_texts_get_the_ids_of_the_tokenizer(path):
+    tokens, plain = WordTokens(path), Tokenizer.from_file(path)
+    rng = random.Random(7)
+    signs = [chr(c) for c in range(0x20, 0x250)] + list(" \n.,()'") * 12
+    # Made-up texts; the first two hold capitals whose small forms lie in another block.
+    texts = ["(Ɛno)", "aƁb Ⱥ Ɔ ẞ K Å", *("".join(rng.choices(signs, k=rng.randrange(1, 40))) for _ in range(20_000))]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(texts)]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_windows_are_filled_as_well_as_they_can_be():
     place, offset = fill_windows(np.array([6, 5, 5, 4, 3, 3, 2, 2]), 10)
     assert np.bincount(place, [6, 5, 5, 4, 3, 3, 2, 2]).tolist() == [10, 10, 10]
