@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,8 @@ def settle(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def result_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Where a job stores its layers: ``out_dir``, or else a new folder in the shared checkpoint folder."""
+    return out_dir or f"{checkpoint_dir(spark)}/{job}-{uuid.uuid4()}"
