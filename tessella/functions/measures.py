@@ -87,7 +87,7 @@ def _ring_moments(ring: Column) -> Column:
 
 def centroid(geom: Column) -> Column:
     """struct<cx, cy>: area-weighted over polygons, else length-weighted over
-    lines, else the mean of all points. NULL for an empty geometry."""
+    lines and rings, else the mean of all points. NULL for an empty geometry."""
     prims = measurable_prims(geom)
     zero3 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
@@ -111,7 +111,7 @@ def centroid(geom: Column) -> Column:
                                 (acc3["my"] + ln * (a["y"] + b["y"]) / 2).alias("my"))
             return F.when(F.size(r) < 2, acc2).otherwise(
                 F.aggregate(F.sequence(F.lit(0), F.size(r) - 2), acc2, seg))
-        return F.when(p["kind"] == "LINESTRING", F.aggregate(p["rings"], acc, add_run)).otherwise(acc)
+        return F.aggregate(p["rings"], acc, add_run)
 
     def pick(ps: Column) -> Column:
         poly = F.aggregate(ps, zero3, add_polygon)

@@ -46,6 +46,8 @@ _CC_ITEM = rf"(?:{_SEQ}|CIRCULARSTRING\s*+{_SEQ})"
 _CC_BODY = rf"\(\s*+{_CC_ITEM}(?:\s*+,\s*+{_CC_ITEM})*+\s*+\)"
 _CURVE_ITEM = rf"(?:{_SEQ}|CIRCULARSTRING\s*+{_SEQ}|COMPOUNDCURVE\s*+{_CC_BODY})"
 _CURVES_BODY = rf"\(\s*+{_CURVE_ITEM}(?:\s*+,\s*+{_CURVE_ITEM})*+\s*+\)"
+_SURFACE_ITEM = rf"(?:{_SEQS}|CURVEPOLYGON\s*+{_CURVES_BODY})"
+_SURFACES_BODY = rf"\(\s*+{_SURFACE_ITEM}(?:\s*+,\s*+{_SURFACE_ITEM})*+\s*+\)"
 
 _BODIES = {
     "POINT": rf"\(\s*+{_C}\s*+\)",
@@ -58,9 +60,13 @@ _BODIES = {
     "COMPOUNDCURVE": _CC_BODY,
     "CURVEPOLYGON": _CURVES_BODY,
     "MULTICURVE": _CURVES_BODY,
+    "TRIANGLE": rf"\(\s*+{_SEQ}\s*+\)",
+    "TIN": _MPOLY,
+    "POLYHEDRALSURFACE": _MPOLY,
+    "MULTISURFACE": _SURFACES_BODY,
 }
 
-CURVE_TYPES = ("CIRCULARSTRING", "COMPOUNDCURVE", "CURVEPOLYGON", "MULTICURVE")
+CURVE_TYPES = ("CIRCULARSTRING", "COMPOUNDCURVE", "CURVEPOLYGON", "MULTICURVE", "MULTISURFACE")
 
 
 def _tagged(keyword: str, body: str) -> str:
@@ -69,18 +75,22 @@ def _tagged(keyword: str, body: str) -> str:
 
 _SINGLE = "(?:" + "|".join(_tagged(k, v) for k, v in _BODIES.items()) + ")"
 _GC1 = _tagged("GEOMETRYCOLLECTION", rf"\(\s*+{_SINGLE}(?:\s*+,\s*+{_SINGLE})*+\s*+\)")
-GRAMMAR = rf"^\s*+(?:{_SINGLE}|{_GC1})\s*+$"
+# A collection may hold collections, one level deep.
+_ITEM = rf"(?:{_SINGLE}|{_GC1})"
+_GC2 = _tagged("GEOMETRYCOLLECTION", rf"\(\s*+{_ITEM}(?:\s*+,\s*+{_ITEM})*+\s*+\)")
+GRAMMAR = rf"^\s*+(?:{_SINGLE}|{_GC2})\s*+$"
 
 _SRID_PREFIX = r"^\s*SRID\s*=\s*([-+]?\d+)\s*;\s*"
 _TYPE_HEAD = r"^\s*([A-Z]+)\s*(ZM|Z|M)?\s*(EMPTY|\()"
-# Up to three levels of parentheses, as deep as a MULTIPOLYGON inside a collection.
-_PAREN3 = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
-_MEMBER = r"([A-Z]+)\s*(?:ZM|Z|M)?\s*(EMPTY|" + _PAREN3 + ")"
+# Up to four levels of parentheses, as deep as a MULTIPOLYGON in a collection inside a collection.
+_PAREN4 = r"\((?:[^()]++|\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\))*+\)"
+_MEMBER = r"([A-Z]+)\s*(?:ZM|Z|M)?\s*(EMPTY|" + _PAREN4 + ")"
 _INNER = r"\(([^()]*)\)"
 _POLY_GROUP = r"(\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\))"
 _COORD = r"(" + _N + r"(?:\s+" + _N + r"){1,3})"
 _CURVE_MEMBER = (r"(CIRCULARSTRING\s*\([^()]*\)|COMPOUNDCURVE\s*\((?:[^()]|\([^()]*\))*\)"
                  r"|\([^()]*\))")
+_SURFACE_MEMBER = r"((?:CURVEPOLYGON\s*)?\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\))"
 
 POINT_T = "struct<x:double,y:double>"
 PRIM_T = f"struct<kind:string,rings:array<array<{POINT_T}>>>"
@@ -105,8 +115,21 @@ def _prim(kind, ring_texts: Column) -> Column:
     return F.struct(kind_col.alias("kind"), F.transform(ring_texts, _coords).alias("rings"))
 
 
+def _nested(text: Column) -> Column:
+    """Members of a collection's inner text as (mtype, mtext) pairs."""
+    return F.transform(F.arrays_zip(_rx(text, _MEMBER, 1).alias("t"), _rx(text, _MEMBER, 2).alias("b")),
+                       lambda z: F.struct(z["t"].alias("mtype"), z["b"].alias("mtext")))
+
+
 def _member_prims(mtype: Column, mtext: Column) -> Column:
     """Primitive pieces of one member given its keyword and its body text."""
+    inside = F.regexp_extract(mtext, r"^\s*\((.*)\)\s*$", 1)
+    return F.when(mtype == "GEOMETRYCOLLECTION", F.flatten(F.transform(
+        _nested(inside), lambda m: _single_prims(m["mtype"], m["mtext"])))).otherwise(_single_prims(mtype, mtext))
+
+
+def _single_prims(mtype: Column, mtext: Column) -> Column:
+    """The same for a member that is no collection."""
     empty = F.array().cast(f"array<{PRIM_T}>")
     inner = _rx(mtext, _INNER)
     single_seq = F.array(F.regexp_extract(mtext, r"^\s*\((.*)\)\s*$", 1))
@@ -120,8 +143,11 @@ def _member_prims(mtype: Column, mtext: Column) -> Column:
               F.transform(_rx(mtext, _COORD), lambda c: _prim("POINT", F.array(c))))
         .when(mtype == "MULTILINESTRING",
               F.transform(inner, lambda r: _prim("LINESTRING", F.array(r))))
-        .when(mtype == "MULTIPOLYGON",
+        .when(mtype == "TRIANGLE", F.array(_prim("POLYGON", inner)))
+        .when(mtype.isin("MULTIPOLYGON", "TIN", "POLYHEDRALSURFACE"),
               F.transform(_rx(mtext, _POLY_GROUP), lambda p: _prim("POLYGON", _rx(p, _INNER))))
+        .when(mtype == "MULTISURFACE", F.transform(_rx(F.regexp_extract(mtext, r"^\s*\((.*)\)\s*$", 1), _SURFACE_MEMBER), lambda m: _prim(
+            F.when(m.startswith("CURVEPOLYGON"), F.lit("CURVEPOLYGON")).otherwise(F.lit("POLYGON")), _rx(m, _INNER))))
         .when(mtype == "MULTICURVE",
               F.transform(_rx(mtext, _CURVE_MEMBER), lambda m: _prim(
                   F.when(m.startswith("CIRCULARSTRING"), F.lit("CIRCULARSTRING"))
@@ -153,10 +179,13 @@ def _members(gtype: Column, body: Column) -> Column:
             .when(gtype == "MULTIPOINT", all_of("POINT", in_brackets(_rx(outer, _COORD))))
             .when(gtype == "MULTILINESTRING", all_of("LINESTRING", in_brackets(_rx(outer, _INNER))))
             .when(gtype == "MULTIPOLYGON", all_of("POLYGON", _rx(outer, _POLY_GROUP)))
+            .when(gtype == "TIN", all_of("TRIANGLE", _rx(outer, _POLY_GROUP)))
+            .when(gtype == "POLYHEDRALSURFACE", all_of("POLYGON", _rx(outer, _POLY_GROUP)))
+            .when(gtype == "MULTISURFACE", F.transform(_rx(inside, _SURFACE_MEMBER), lambda m: F.struct(
+                F.when(m.startswith("CURVEPOLYGON"), F.lit("CURVEPOLYGON")).otherwise(F.lit("POLYGON")).alias("mtype"),
+                F.regexp_extract(m, r"(\(.*\))", 1).alias("mtext"))))
             .when(gtype == "MULTICURVE", F.transform(_rx(inside, _CURVE_MEMBER), curve))
-            .when(gtype == "GEOMETRYCOLLECTION", let(inside, lambda t: F.transform(
-                F.arrays_zip(_rx(t, _MEMBER, 1).alias("t"), _rx(t, _MEMBER, 2).alias("b")),
-                lambda z: F.struct(z["t"].alias("mtype"), z["b"].alias("mtext")))))
+            .when(gtype == "GEOMETRYCOLLECTION", let(inside, _nested))
             .otherwise(F.array(F.struct(gtype.alias("mtype"), outer.alias("mtext"))))
         )
 
@@ -224,11 +253,19 @@ def _finalise(geom: Column) -> Column:
 
 
 def _curvepolygon_closed(member: Column) -> Column:
-    # Each ring of a curved polygon may be made of several runs; the control
-    # points of a CURVEPOLYGON are stored run by run, so only whole-polygon
-    # closure (first point of the first run equals the last of the last) is checked.
-    rings = F.flatten(F.transform(member["prims"], lambda p: p["rings"]))
-    return F.forall(rings, lambda r: F.size(r) >= 2)
+    """Whether every ring of a curved polygon ends where it starts.
+
+    A ring may be made of several runs in a row: it goes on until a run ends at
+    the ring's first point.
+    """
+    runs = F.flatten(F.transform(member["prims"], lambda p: p["rings"]))
+    closed = F.lit(None).cast(POINT_T)
+
+    def add(start: Column, run: Column) -> Column:
+        first = F.coalesce(start, run[0])
+        return F.when(first != F.element_at(run, -1), first)
+
+    return F.forall(runs, lambda r: F.size(r) >= 2) & F.aggregate(runs, closed, add).isNull()
 
 
 # --- helpers over the parsed struct ------------------------------------------
@@ -266,7 +303,6 @@ def parsed_layer(df, text_col: str = "wkt", srid_col: str | None = "srid"):
         *[F.col(c) for c in df.columns],
         F.when(F.col(text_col).isNull(), F.lit("null text"))
         .when(F.trim(F.col(text_col)) == "", F.lit("empty text"))
-        .when(F.rlike(text_col, F.lit(r"(?is)GEOMETRYCOLLECTION[^A-Z]*\(.*GEOMETRYCOLLECTION")), F.lit("collection inside a collection"))
         .when(~F.upper(F.regexp_replace(F.trim(F.col(text_col)), r"(?i)^SRID\s*=\s*[-+]?\d+\s*;\s*", ""))
               .rlike(GRAMMAR), F.lit("malformed WKT"))
         .otherwise(F.lit("polygon ring unclosed or shorter than 4 points")).alias("reason"))

@@ -345,37 +345,6 @@ def raster_reproject(spark: SparkSession, data_dir: str, coverage: str = "dem")
     return target.join(cells, ["px", "py"], "left").select("col", "row", "lon", "lat", F.col("b1").alias("value"))
 
 
-def dissolve_by_municipality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the parishes of each municipality: area of the union and length
-    of its outline, with borders shared by two of its parishes removed.
-
-    Edges are keyed by their sorted end points; an edge that occurs more than
-    once within a municipality is a shared border and is dropped, the rest
-    form the outline (stored as a layer of outline segments with ``out_dir``).
-    This is exact for parishes that tile the plane with matching vertices.
-    """
-    from tessella.functions import measures as M
-    z = zones(spark, data_dir)
-    prim = F.get(F.get(F.col("geom.members"), F.lit(0))["prims"], F.lit(0))
-    areas = z.groupBy("municipality").agg(F.count(F.lit(1)).alias("zone_count"),
-                                          F.sum(M.polygon_area(prim)).alias("area"))
-    edges = Z.polygon_edges(z.select("zone_id", "municipality", "geom"), "zone_id").join(
-        z.select(F.col("zone_id").alias("id"), "municipality"), "id")
-    lo_first = (F.col("x1") < F.col("x2")) | ((F.col("x1") == F.col("x2")) & (F.col("y1") <= F.col("y2")))
-    key = F.when(lo_first, F.array("x1", "y1", "x2", "y2")).otherwise(F.array("x2", "y2", "x1", "y1"))
-    keyed = edges.select("municipality", key.alias("k"),
-                         F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2).alias("len"))
-    counted = keyed.groupBy("municipality", "k").agg(F.count(F.lit(1)).alias("n"), F.first("len").alias("len"))
-    outline = counted.filter(F.col("n") == 1)
-    if out_dir:
-        outline.select("municipality", F.col("k")[0].alias("x1"), F.col("k")[1].alias("y1"),
-                       F.col("k")[2].alias("x2"), F.col("k")[3].alias("y2")).write.mode("overwrite").parquet(
-            f"{out_dir}/dissolved_outlines")
-    perim = outline.groupBy("municipality").agg(F.sum("len").alias("perimeter"))
-    return areas.join(perim, "municipality", "left").select(
-        "municipality", "zone_count", "area", F.coalesce(F.col("perimeter"), F.lit(0.0)).alias("perimeter"))
-
-
 def raster_vector_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area of each parish covered by each red-band value, with cells on the
     parish border cut exactly at the border.

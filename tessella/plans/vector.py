@@ -62,7 +62,7 @@ def wkt_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         F.col("geom.srid").alias("srid"),
         F.when(F.col("geom.empty"), F.lit(0))
         .when(F.col("geom.gtype").isin("MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON",
-                                        "MULTICURVE", "GEOMETRYCOLLECTION"), F.size("geom.members"))
+                                        "MULTICURVE", "MULTISURFACE", "TIN", "POLYHEDRALSURFACE", "GEOMETRYCOLLECTION"), F.size("geom.members"))
         .otherwise(F.lit(1)).cast("int").alias("part_count"),
         F.col("geom.nverts").cast("int").alias("vertex_count"),
         F.col("geom.has_z").alias("has_z"),

@@ -18,9 +18,25 @@ CASES = [
     ("GEOMETRYCOLLECTION (POINT (1 2), LINESTRING (0 0, 3 4))", True, "GEOMETRYCOLLECTION", 3),
     ("MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5, 6 5, 6 6, 5 5)))", True, "MULTIPOLYGON", 8),
     ("COMPOUNDCURVE (CIRCULARSTRING (0 0, 1 1, 2 0), (2 0, 3 0))", True, "COMPOUNDCURVE", 5),
+    ("TRIANGLE ((0 0, 1 0, 1 1, 0 0))", True, "TRIANGLE", 4),
+    ("TIN (((0 0, 1 0, 1 1, 0 0)), ((0 0, 1 1, 0 1, 0 0)))", True, "TIN", 8),
+    ("TRIANGLE ((0 0, 1 0, 1 1, 0 1))", False, "TRIANGLE", 4),
+    ("MULTISURFACE (CURVEPOLYGON (CIRCULARSTRING (0 0, 2 0, 0 0)), ((5 5, 6 5, 6 6, 5 5)))", True, "MULTISURFACE", 7),
+    ("GEOMETRYCOLLECTION (POINT (1 2), GEOMETRYCOLLECTION (LINESTRING (0 0, 3 4), POINT EMPTY))", True, "GEOMETRYCOLLECTION", 3),
+    ("CURVEPOLYGON ((0 0, 4 0, 4 4))", False, "CURVEPOLYGON", 3),
+    ("CURVEPOLYGON (COMPOUNDCURVE (CIRCULARSTRING (0 0, 1 1, 2 0), (2 0, 0 0)), (5 5, 6 5, 6 6, 5 5))", True, "CURVEPOLYGON", 9),
 ]
 
 
+def test_weights_of_centroids(spark):
+    rows = [("POLYGON ((0 0, 10 10, 10 0, 0 10, 0 0))", 5, 5), ("GEOMETRYCOLLECTION (POINT (9 9), LINESTRING (0 0, 4 0))", 2, 0),
+            ("GEOMETRYCOLLECTION (LINESTRING (50 50, 90 90), POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0)))", 1, 1), ("MULTIPOINT ((0 0), (2 4))", 1, 2),
+            ("GEOMETRYCOLLECTION (GEOMETRYCOLLECTION (POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))))", 1, 1)]
+    df = spark.createDataFrame(rows, "wkt string, x int, y int")
+    for r in df.select("x", "y", M.centroid(parse_wkt("wkt")).alias("c")).collect():
+        assert (r.c.cx, r.c.cy) == (r.x, r.y)
+
+
 def test_parse_validity_types_and_counts(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "id int, wkt string")
     out = {r.id: r for r in df.select("id", parse_wkt("wkt").alias("g")).select(
