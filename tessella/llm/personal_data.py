@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from tessella.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Texts from which the potentials are counted, at most, and token shapes that are kept.
+#: Texts from which the potentials are counted, at most.
 SAMPLE_TEXTS = 20_000
-SHAPES = 5_000
 #: Certainty from which a labelled token is reported.
 CERTAIN = 0.9
-MESSAGE_ROUNDS = 12
+#: Messages are passed until none changes by more than this. Where links form circles they might never
+#: settle, so there is a last round; changes halve in each, and evidence reaches all repeats in two.
+SETTLED, LAST_ROUND = 0.01, 60
 
 CANDIDATE = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"\S+")
@@ -80,22 +81,26 @@ def formatted_spans(text: str) -> list[Span]:
 
 
 class Tokens(NamedTuple):
-    """The tokens of a text that hold a digit or an at sign; ``near`` and ``same`` list linked pairs of them."""
+    """The tokens of a text that hold a digit or an at sign.
+
+    ``near`` and ``same`` list pairs of neighbours and of repeats; ``keys`` numbers what is repeated.
+    """
     spans: list[tuple[int, int]]
     shapes: list[str]
     near: list[tuple[int, int]]
     same: list[tuple[int, int]]
+    keys: list[int]
 
 
 def tokens_of(text: str) -> Tokens:
     """Tokens with links to the next token, and to the last one with the same digits or the same letters."""
-    found, last_seen, previous = Tokens([], [], [], []), {}, -2
+    found, last_seen, numbers, previous = Tokens([], [], [], [], []), {}, {}, -2
     for place, match in enumerate(TOKEN.finditer(text)):
         token = match[0].rstrip(".,;:!?\"'")
         if not CANDIDATE.search(token):
             continue
         number, digits = len(found.spans), NO_DIGIT.sub("", token)
-        shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", token))[:40]
+        shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", token))
         found.spans.append((match.start(), match.start() + len(token)))
         found.shapes.append(shape + "!" if len(digits) >= 13 and not passes_luhn(digits) else shape)
         if previous == place - 1:
@@ -103,6 +108,7 @@ def tokens_of(text: str) -> Tokens:
         key = digits if len(digits) >= 6 else token.lower()
         if key in last_seen:
             found.same.append((last_seen[key], number))
+        found.keys.append(numbers.setdefault(key, len(numbers)))
         last_seen[key], previous = number, place
     return found
 
@@ -146,8 +152,7 @@ def learn_potentials(documents: DataFrame, texts: int = SAMPLE_TEXTS) -> Potenti
     counts = with_digits.join(F.broadcast(chosen.distinct()), "doc_id").select("text") \
         .mapInPandas(count_labels, "part string, key string, label int, n long") \
         .groupBy("part", "key").pivot("label", list(range(len(KINDS) + 1))).sum("n").fillna(0)
-    total = sum(F.col(str(label)) for label in range(len(KINDS) + 1))
-    rows = counts.orderBy(F.col("part") == "shape", F.desc(total), "key").limit(SHAPES).collect()
+    rows = counts.collect()
     shapes = {row.key: np.log(np.array(row[2:]) + 0.05) - np.log(sum(row[2:]) + 0.25) for row in rows if row.part == "shape"}
 
     def affinity(part: str) -> np.ndarray:
@@ -163,23 +168,36 @@ def learn_potentials(documents: DataFrame, texts: int = SAMPLE_TEXTS) -> Potenti
     return Potentials(shapes, affinity("near"), affinity("same"))
 
 
-def pass_messages(own: np.ndarray, pairs: np.ndarray, affinities: np.ndarray, rounds: int = MESSAGE_ROUNDS) -> np.ndarray:
-    """Label probabilities of nodes with log potentials ``own`` and symmetric ``affinities`` on ``pairs``.
+def pass_messages(own: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]], rounds: int = LAST_ROUND,
+                  settled: float = SETTLED) -> np.ndarray:
+    """Label probabilities of nodes with log potentials ``own``.
 
-    All links pass messages both ways in each round; half of each old message
-    is kept, which settles them where the links form circles.
+    ``links`` holds, for each kind of link, the linked pairs and one symmetric
+    matrix of affinities. All links pass messages both ways in each round; half
+    of each old message is kept, which settles them where the links form circles.
     """
-    source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
-    affinities, back = np.concatenate([affinities, affinities]), np.roll(np.arange(len(source)), len(pairs))
-    messages = np.zeros((len(source), own.shape[1]))
+    labels = range(own.shape[1])
+    ways = [(a, b, affinity) for pairs, affinity in links for a, b in (pairs.T, pairs.T[::-1])]
+    messages = [np.zeros((len(source), own.shape[1])) for source, _, _ in ways]
+
+    def beliefs() -> np.ndarray:
+        total = own.copy()
+        for (_, target, _), sent in zip(ways, messages, strict=True):
+            for label in labels:
+                total[:, label] += np.bincount(target, sent[:, label], len(own))
+        return total
+
     for _ in range(rounds):
-        beliefs = own.copy()
-        np.add.at(beliefs, target, messages)
-        sent = np.logaddexp.reduce((beliefs[source] - messages[back])[:, :, None] + affinities, axis=1)
-        messages = 0.5 * messages + 0.5 * (sent - sent.max(axis=1, keepdims=True))
-    beliefs = own.copy()
-    np.add.at(beliefs, target, messages)
-    chances = np.exp(beliefs - beliefs.max(axis=1, keepdims=True))
+        known, moved, before = beliefs(), 0.0, list(messages)
+        for way, (source, _, affinity) in enumerate(ways):
+            told = known[source] - before[way ^ 1]  # without what came back along this link
+            sent = np.column_stack([np.logaddexp.reduce(told + affinity[:, label], axis=1) for label in labels])
+            messages[way] = 0.5 * before[way] + 0.5 * (sent - sent.max(axis=1, keepdims=True))
+            moved = max(moved, np.abs(messages[way] - before[way]).max(initial=0))
+        if moved < settled:
+            break
+    total = beliefs()
+    chances = np.exp(total - total.max(axis=1, keepdims=True))
     return chances / chances.sum(axis=1, keepdims=True)
 
 
@@ -193,10 +211,14 @@ def inferred_spans(text: str, formatted: list[Span], potentials: Potentials) ->
     own = np.array([potentials.shapes.get(shape, unknown) for shape in tokens.shapes])
     own[labels > 0] = -20.0
     own[labels > 0, labels[labels > 0]] = 0.0
-    pairs = np.array(tokens.near + tokens.same, np.int64).reshape(-1, 2)
-    affinities = np.concatenate([np.repeat(potentials.near[None], len(tokens.near), 0),
-                                 np.repeat(potentials.same[None], len(tokens.same), 0)])
-    chances = pass_messages(own, pairs, affinities)
+    # All repeats of a token are linked to one node that they share, so that evidence reaches the furthest.
+    keys, count = np.array(tokens.keys), len(own)
+    repeated = np.bincount(keys) > 1
+    shared = np.flatnonzero(repeated[keys])
+    hub = count + np.cumsum(repeated) - 1
+    nodes = np.concatenate([own, np.zeros((int(repeated.sum()), own.shape[1]))])
+    chances = pass_messages(nodes, [(np.array(tokens.near, np.int64).reshape(-1, 2), potentials.near),
+                                    (np.column_stack([shared, hub[keys[shared]]]), potentials.same)])[:count]
     best = np.where((labels == 0) & (chances.max(axis=1) >= CERTAIN), chances.argmax(axis=1), 0)
     spans, followers = [], {b for _, b in tokens.near}
     for number in np.flatnonzero(best).tolist():
@@ -213,7 +235,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_<kind>`` of complete
     addresses and numbers, ``base_sha256`` of their joined spans, and ``spans``,
     which also has what the random field infers. Spans read
-    ``kind:start:end``, by kind and start. A null text counts as empty.
+    ``kind:start:end``, by kind and start. A null text counts as empty, texts of
+    any length are read whole, and an empty table gives an empty result.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     potentials = learn_potentials(texts)

@@ -9,12 +9,14 @@ common is searched for in every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from re import _parser as regex_parser
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.functions.geodesy import let
 from tessella.sources.tables import read_table
 
 
@@ -42,6 +44,8 @@ MORE_RULES = [
 ]
 #: Strings that a part of an expression may stand for before it counts as open.
 MOST_STRINGS = 64
+#: Matches whose places are summed up together.
+MATCHES_TOGETHER = 256
 
 
 def strings_of(part: tuple) -> set[str] | None:
@@ -119,17 +123,28 @@ def spans_of(text: Column, rule: Rule, order: int) -> Column:
     tested = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else whole
     between = F.split(text, rule.pattern, -1)
     parts = F.arrays_zip(F.slice(between, 1, F.size(whole)).alias("gap"), whole.alias("match"), tested.alias("tested"))
-    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,long:boolean>>")
+    lengths = F.transform(parts, lambda p: F.struct(
+        F.char_length(p["gap"]).alias("gap"), F.char_length(p["match"]).alias("match"), (F.char_length(p["tested"]) >= rule.least).alias("long")))
+    return let(lengths, lambda bound: let(starts_of(bound), lambda starts: F.filter(F.transform(bound, lambda part, i: F.struct(
+        starts[i].alias("start"), F.lit(order).alias("place"), (starts[i] + part["match"]).alias("end"), F.lit(rule.kind).alias("kind"),
+        part["long"].alias("long"))), lambda span: span["long"])))
+
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"),
-                        (F.char_length(part["tested"]) >= rule.least).alias("long"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+def starts_of(lengths: Column) -> Column:
+    """Where each match starts, from the lengths of the gaps and matches before it.
+
+    Adding to an array copies it, so the running sums are taken in groups of
+    ``MATCHES_TOGETHER`` and the groups' own starts on top of them.
+    """
+    def running(parts: Column, size: Callable[[Column], Column], first: Callable[[Column], Column]) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(parts, start, lambda done, p: F.struct(
+            (done["at"] + size(p)).alias("at"), F.concat(done["starts"], F.array(done["at"] + first(p))).alias("starts")))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.filter(F.aggregate(parts, start, add)["spans"], lambda span: span["long"])
+    groups = F.transform(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(MATCHES_TOGETHER)), lambda i: running(
+        F.slice(lengths, i, MATCHES_TOGETHER), lambda p: p["gap"] + p["match"], lambda p: p["gap"]))
+    return let(groups, lambda bound: let(running(bound, lambda g: g["at"], lambda g: F.lit(0))["starts"], lambda offsets: F.flatten(
+        F.transform(bound, lambda group, i: F.transform(group["starts"], lambda start: start + offsets[i])))))
 
 
 def joined(spans: Column) -> Column:
@@ -143,7 +158,8 @@ def find_secrets(documents: DataFrame, base: list[Rule] = BASE_RULES, more: list
     Returns one row per input row: ``doc_id``, ``n_<kind>`` for each base rule,
     ``base_sha256`` of the joined base spans and ``spans`` with those of all
     rules, as ``kind:start:end`` by start. A null text counts as empty. Rows that
-    share an id, also a null one, are each searched by their own text.
+    share an id, also a null one, are each searched by their own text. Texts may be
+    of any length and hold any number of matches. An empty table gives an empty result.
     """
     rules = [*base, *more]
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}

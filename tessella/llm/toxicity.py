@@ -28,8 +28,6 @@ from tessella.sources.tables import read_table
 
 #: Labelled texts that the model is fitted on, at most.
 SAMPLE_TEXTS = 20_000
-#: Entries of the lexicon, at most; those in the most toxic texts come first.
-LEXICON_ENTRIES = 2_000
 #: Evidence that a word beginning needs: twice the log-likelihood ratio against an even spread.
 LEAST_EVIDENCE = 15.0
 STEM_LENGTHS = (4, 5, 6, 8)
@@ -65,8 +63,8 @@ def count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"stem": stems, "toxic": [seen[s, 1] for s in stems], "other": [seen[s, 0] for s in stems]})
 
 
-def learn_lexicon(sample: DataFrame, entries: int = LEXICON_ENTRIES) -> list[str]:
-    """Word beginnings that mark the toxic texts of ``sample`` (``text``, ``toxic``)."""
+def learn_lexicon(sample: DataFrame) -> list[str]:
+    """Word beginnings that mark the toxic texts of ``sample`` (``text``, ``toxic``); the sample bounds their number."""
     share = sample.agg(F.avg("toxic")).first()[0]
     seen = F.col("toxic") + F.col("other")
     evidence = 2 * (F.col("toxic") * F.log(F.col("toxic") / (seen * share))
@@ -74,7 +72,7 @@ def learn_lexicon(sample: DataFrame, entries: int = LEXICON_ENTRIES) -> list[str
     stems = sample.mapInPandas(count_stems, "stem string, toxic long, other long") \
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")) \
         .filter((F.col("toxic") > 8 * F.col("other")) & (evidence >= LEAST_EVIDENCE))
-    return [row.stem for row in stems.orderBy(F.desc("toxic"), "stem").limit(entries).collect()]
+    return [row.stem for row in stems.orderBy("stem").collect()]
 
 
 def describe(text: str, lexicon: ahocorasick.Automaton | None) -> list[float]:
@@ -89,14 +87,14 @@ def describe(text: str, lexicon: ahocorasick.Automaton | None) -> list[float]:
 
     hits = begins(lower)
     near = sum(not SECOND_PERSON.isdisjoint(WORD_LETTERS.findall(lower[max(0, at - 40):at + 40])) for at in hits)
-    disguised = {}
-    for match in DISGUISED.finditer(lower):
-        before = lower[max(0, match.start() - 40):match.start()]
-        start = match.start() - (len(before.split()[-1]) if before and not before[-1].isspace() else 0)
-        if start not in disguised:
-            token = lower[start:REST_OF_TOKEN.match(lower, start).end()]
-            disguised[start] = 0 in begins(token.translate(DISGUISES)) and start not in hits
-    hidden = sum(disguised.values())
+    disguised, at = [], 0
+    while match := DISGUISED.search(lower, at):
+        # The token starts after the last space since the token before it, so no character is read twice.
+        before = lower[at:match.start()]
+        start = match.start() - (len(before.rsplit(None, 1)[-1]) if before and not before[-1].isspace() else 0)
+        at = REST_OF_TOKEN.match(lower, match.start()).end()
+        disguised.append(start not in hits and 0 in begins(lower[start:at].translate(DISGUISES)))
+    hidden = sum(disguised)
     total = len(hits) + hidden
     return [total, 1000 * total / words, near, hidden, len(disguised) / words, classes[1] / letters,
             classes[5] / signs, classes[4] / signs, classes[3] / signs, float(np.log1p(words))]
@@ -130,7 +128,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, texts: int = SAMPLE
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to ``documents``.
 
-    The model is learned from ``labels``; texts alone decide a score. If the
+    The model is learned from ``labels``; texts alone decide a score. A null text
+    counts as empty, a text of any length is read once, and an empty table gives
+    an empty result. If the
     labels lack toxic or other texts there is nothing to tell apart, and every
     text gets their share of toxic ones, 0 without labels.
     """

@@ -1,10 +1,11 @@
 import hashlib
 import itertools
 import re
+import time
 
 import numpy as np
 
-from tessella.llm.personal_data import find_personal_data, pass_messages, passes_luhn
+from tessella.llm.personal_data import Potentials, find_personal_data, formatted_spans, inferred_spans, pass_messages, passes_luhn
 
 # Invented addresses and numbers, for the test only.
 TEXTS = [
@@ -37,7 +38,7 @@ def test_messages_give_exact_chances_on_a_tree():
     for labels in itertools.product(range(3), repeat=4):
         weight = np.exp(sum(own[i, label] for i, label in enumerate(labels)) + sum(affinity[labels[a], labels[b]] for a, b in pairs))
         exact[range(4), labels] += weight
-    got = pass_messages(own, pairs, np.repeat(affinity[None], 3, 0), rounds=60)
+    got = pass_messages(own, [(pairs, affinity)], settled=1e-9)
     assert np.allclose(got, exact / exact.sum(axis=1, keepdims=True), atol=1e-6)
 
 
@@ -48,3 +49,16 @@ def test_spans_by_format_and_by_inference(spark):
     last = next(r for r in got if r.doc_id == len(TEXTS) - 1)
     assert last.n_phone == 1 and last.spans == "phone:5:22,phone:34:48"  # the repeated number lacks its country code
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_evidence_reaches_every_repeat_of_many_numbers():
+    draw = np.random.default_rng(1)
+    shares = np.array([0.9, 0.03, 0.03, 0.03, 0.005])
+    potentials = Potentials({}, np.zeros((5, 5)), np.where(np.eye(5), -np.log(shares), -4.0))
+    # A made-up number: once with a plus sign, then without.
+    text = "+495550123456" + " and 495550123456" * 40
+    assert len([s for s in inferred_spans(text, formatted_spans(text), potentials) if s.kind == 3]) == 40
+    numbers = " ".join(map(str, draw.integers(0, 5000, 300_000)))
+    started = time.process_time()
+    inferred_spans(numbers, formatted_spans(numbers), potentials)
+    assert time.process_time() - started < 60

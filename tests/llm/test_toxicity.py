@@ -1,6 +1,9 @@
 import random
+import time
 
-from tessella.llm.toxicity import score_toxicity
+import ahocorasick
+
+from tessella.llm.toxicity import FEATURES, describe, score_toxicity
 
 
 def corpus(spark, size=600):
@@ -33,3 +36,16 @@ def test_labels_of_one_kind_or_none(spark):
     assert {r.predicted for r in score_toxicity(docs, docs.select("doc_id", "toxic").limit(0)).collect()} == {0}
     toxic_only = docs.filter("toxic = 1").select("doc_id", "toxic")
     assert {r.score for r in score_toxicity(docs, toxic_only).collect()} == {1.0}
+
+
+def test_each_token_is_read_once():
+    lexicon = ahocorasick.Automaton()
+    lexicon.add_word("grub", 4)
+    lexicon.make_automaton()
+    # A made-up word, plain and disguised, also behind a long token.
+    found = dict(zip(FEATURES, describe("a1" * 60 + " gru8 gr*ub " + "x-" * 50 + "grub GRUB", lexicon)))
+    assert (found["disguised_hits"], found["hits"]) == (1, 3)
+    started = time.process_time()
+    describe("a1" * 500_000, lexicon)
+    describe("grub a1 " * 125_000, lexicon)
+    assert time.process_time() - started < 20
