@@ -26,8 +26,15 @@ def argument_errors(tool: Column, arguments: Column, schemas: dict[str, dict[str
     """What is wrong with the parsed ``arguments`` of a call, as an array of texts.
 
     A schema gives the ``properties`` with their ``type`` and, where only some
-    texts are allowed, ``enum``, and the names that are ``required``.
+    texts are allowed, ``enum``, and the names that are ``required``. Other
+    keywords raise an error, as they would go unchecked.
     """
+    for name, schema in schemas.items():
+        parts = {name: (schema, {"type", "properties", "required"})} \
+            | {f"{name}.{field}": (rules, {"type", "enum"}) for field, rules in schema.get("properties", {}).items()}
+        for place, (part, known) in parts.items():
+            if unknown := set(part) - known:
+                raise ValueError(f"the schema of {place} has unsupported keywords: {', '.join(sorted(unknown))}")
     errors = F.when(arguments.isNull(), F.array(F.lit("arguments are no JSON")))
     errors = errors.when(~F.schema_of_variant(arguments).startswith("OBJECT<"), F.array(F.lit("arguments are no object")))
     for name, schema in schemas.items():

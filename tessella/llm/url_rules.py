@@ -87,11 +87,13 @@ def match_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     keys = settle(urls.select("host", "path").distinct()
                   .select("host", "path", labels.alias("labels"), F.explode(endings).alias("n"))
                   .select("host", "path", sort_key(F.slice("labels", -F.col("n"), F.col("n")), F.col("path")).alias("key")))
-    splitters = sampled_splitters(keys, shuffle_width(spark))
+    # Many urls share a key, such as the home pages of one ending, so each key is swept once.
+    distinct = settle(keys.select("key").distinct())
+    splitters = sampled_splitters(distinct, shuffle_width(spark))
     first, last = range_number(F.col("key"), splitters), range_number(F.concat("key", F.lit(b"\xff")), splitters)
     opened = rules.withColumn("range", F.explode(F.sequence(first, last))) \
         .select("range", "key", F.struct("key", "rule", "verdict").alias("opens"), "depth")
-    swept = keys.withColumn("range", range_number(F.col("key"), splitters)) \
+    swept = distinct.withColumn("range", range_number(F.col("key"), splitters)) \
         .unionByName(opened, allowMissingColumns=True)
     order = Window.partitionBy("range").orderBy("key", F.col("opens").isNull()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -102,8 +104,9 @@ def match_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
                            F.lit(None).cast("string").alias("verdict")).limit(0)
     # A rule further down the stack may have ended: its key must begin the key of the url.
     fits = [F.when(F.startswith("key", f"open_{d}.key"), F.col(f"open_{d}")) for d in range(len(stack), 0, -1)]
-    return swept.select("host", "path", "key", "opens", *stack).filter("opens is null") \
-        .select("host", "path", F.coalesce(*fits).alias("fit")).filter("fit is not null") \
+    fitted = swept.select("key", "opens", *stack).filter("opens is null") \
+        .select("key", F.coalesce(*fits).alias("fit")).filter("fit is not null")
+    return keys.join(fitted, "key") \
         .groupBy("host", "path").agg(F.max_by("fit", F.struct(F.length("fit.rule"), F.length("fit.key"))).alias("fit")) \
         .select("host", "path", "fit.rule", "fit.verdict")
 

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tessella.llm.tool_calls import link_tool_calls
 
 SCHEMAS = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}, "unit": {"type": "string", "enum": ["m"]}},
@@ -42,3 +44,11 @@ def test_calls_are_linked_checked_and_ordered(spark):
 
 def test_empty_table(spark):
     assert link_tool_calls(spark.createDataFrame([], SCHEMA), SCHEMAS).count() == 0
+
+
+def test_schemas_with_other_keywords_are_refused(spark):
+    log = spark.createDataFrame([call(1, 1, "a", "add", "{}")], SCHEMA)
+    with pytest.raises(ValueError, match="minimum"):
+        link_tool_calls(log, {"add": {"properties": {"a": {"type": "integer", "minimum": 1}}}})
+    with pytest.raises(ValueError, match="additionalProperties"):
+        link_tool_calls(log, {"add": {"additionalProperties": False}})
