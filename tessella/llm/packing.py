@@ -28,7 +28,7 @@ END_OF_TEXT = 2
 #: Pieces that one task packs: enough that the few windows it leaves unfilled do not count.
 SHARD_PIECES = 50_000
 #: Entries that each of the two caches of a Python worker may hold.
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 600_000
 #: Texts whose words are held as Python strings at a time.
 TEXTS_AT_ONCE = 200
 
