@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessella.functions import measures as M
 from tessella.functions.geodesy import PL_1992, let, tm_inverse_struct
 from tessella.functions.wkt import GRAMMAR, has_arcs, parsed_layer, with_geometry
-from tessella.session import checkpoint_dir
+from tessella.session import checkpoint_dir, result_folder
 from tessella.sources.tables import read_table
 
 
@@ -396,14 +396,14 @@ def _interleave(cx: Column, cy: Column, bits: int = 31) -> Column:
 
 
 def spatial_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   cell: float = 1000.0, block: int = 16) -> DataFrame:
-    """Lay a vector layer out by location so window queries skip files.
+                   cell: float = 100.0, file_rows: int = 100_000) -> DataFrame:
+    """Store a vector layer by location, so that window queries skip files.
 
     Each feature gets its box and the Z-order key of the grid cell of its
-    box's lower-left corner. Stored under ``out_dir``, files are partitioned
-    by a coarse block of cells and sorted by the key inside each partition,
-    so the Parquet min/max statistics of the box columns let a window filter
-    skip whole folders and row groups. Returns the layout rows.
+    box's lower-left corner. Files follow the order of the keys and hold about
+    ``file_rows`` features each, however crowded a place is, so the Parquet
+    min/max statistics of the box columns let a window filter skip most of
+    them. Returns the stored rows.
     """
     df = features(spark, data_dir).filter(~F.col("geom.empty"))
     pts = F.flatten(F.flatten(F.transform(F.flatten(F.transform("geom.members", lambda m: m["prims"])),
@@ -416,14 +416,11 @@ def spatial_layout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cx = F.floor(F.col("xmin") / cell).cast("long")
     cy = F.floor(F.col("ymin") / cell).cast("long")
     laid = boxed.select("*", cx.alias("cell_x"), cy.alias("cell_y")).select(
-        "*", _interleave(F.col("cell_x") + (1 << 30), F.col("cell_y") + (1 << 30)).alias("zkey"),
-        F.concat_ws("_", F.floor(F.col("cell_x") / block).cast("string"),
-                    F.floor(F.col("cell_y") / block).cast("string")).alias("block"))
-    if out_dir:
-        (laid.repartition("block").sortWithinPartitions("zkey").write.mode("overwrite")
-         .partitionBy("block").parquet(f"{out_dir}/layout"))
-        return spark.read.parquet(f"{out_dir}/layout")
-    return laid.drop("wkt")
+        "*", _interleave(F.col("cell_x") + (1 << 30), F.col("cell_y") + (1 << 30)).alias("zkey"))
+    files = max(1, round(read_table(spark, data_dir, "vector_features").count() / file_rows))
+    path = f"{result_folder(spark, out_dir, 'layout')}/layout"
+    laid.repartitionByRange(files, "zkey", "feature_id").sortWithinPartitions("zkey").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def window_query(spark: SparkSession, layout_path: str, xmin: float, ymin: float, xmax: float,

@@ -65,3 +65,16 @@ def test_buildings_are_numbered_in_order(spark, data_root):
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.name is None, r.name or "", r.feature_id) for r in rows]
     assert rows and keys == sorted(keys)
+
+
+def test_window_queries_need_few_files_of_a_layout(spark, data_root, tmp_path):
+    laid = vector.spatial_layout(spark, f"{data_root}/sf0.01", str(tmp_path), file_rows=100)
+    files = laid.groupBy(F.input_file_name().alias("file")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("xmin").alias("x1"), F.min("ymin").alias("y1"), F.max("xmin").alias("x2"), F.max("ymin").alias("y2")).collect()
+    assert len(files) > 8 and max(f.n for f in files) < 300
+    boxes = sum((f.x2 - f.x1) * (f.y2 - f.y1) for f in files)
+    whole = (max(f.x2 for f in files) - min(f.x1 for f in files)) * (max(f.y2 for f in files) - min(f.y1 for f in files))
+    assert boxes < whole * len(files) / 4
+    x, y = files[0].x1, files[0].y1
+    found = vector.window_query(spark, f"{tmp_path}/layout", x - 500, y - 500, x + 500, y + 500).count()
+    assert found == laid.filter((F.col("xmin") <= x + 500) & (F.col("xmax") >= x - 500) & (F.col("ymin") <= y + 500) & (F.col("ymax") >= y - 500)).count() > 0
