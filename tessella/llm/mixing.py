@@ -7,7 +7,8 @@ the number of slots that a source gets in a shard is then a multinomial draw,
 with the totals held at the targets. A second permutation, one per source,
 says which block the slot takes, so that every block is used once before any
 is used again. Both permutations are computed from the index, so nothing is
-shuffled to draw them and reruns agree.
+shuffled to draw them and reruns agree. The mixed documents come in the order
+of the slots, shard by shard, so that every stretch of the output has the mix.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 1024
 #: Blocks that even a small source has; below this number its blocks are shorter.
 LEAST_BLOCKS = 400
-SHARD_SLOTS = 8192
+#: Slots of an output shard, about a million words.
+SHARD_SLOTS = 1024
 #: One for each step of a permutation: odd, and small enough for exact products with any index.
-MULTIPLIERS = (1_664_525, 1_103_515, 1_140_671, 1_597_333)
+MULTIPLIERS = (1_664_525, 1_103_515, 1_140_671, 1_597_333, 1_299_709, 1_583_459,
+               1_376_313, 1_750_013, 1_234_577, 1_999_993, 1_618_033, 1_414_213)
 
 
 def permuted(index: Column, size: Column, seed: Column) -> Column:
@@ -35,7 +38,8 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
 
     Each step mixes the bits of the indices below the largest power of two
     that fits (an odd multiplier, then a shifted XOR: both can be undone), and
-    turns the whole range by half, so that the next step mixes the rest too.
+    turns the whole range by some way, so that the next step mixes the rest too.
+    With fewer than about twelve steps, neighbours stay together.
     """
     bits = F.length(F.bin(size)) - 1
     power = F.call_function("shiftleft", F.lit(1).cast("long"), bits)
@@ -43,7 +47,7 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
     def step(index: Column, multiplier: Column) -> Column:
         mixed = F.pmod(index * multiplier + F.pmod(F.xxhash64(seed, multiplier), power), power)
         mixed = mixed.bitwiseXOR(F.call_function("shiftright", mixed, (bits / 2).cast("int") + 1))
-        return F.pmod(F.when(index < power, mixed).otherwise(index) + (size / 2).cast("long"), size)
+        return F.pmod(F.when(index < power, mixed).otherwise(index) + F.pmod(F.xxhash64(multiplier, seed), size), size)
 
     return F.aggregate(F.array(*(F.lit(m).cast("long") for m in MULTIPLIERS)), index, step)
 
@@ -104,8 +108,12 @@ def draw_slots(plan: DataFrame, seed: int = 0, stretch: int = 10_000) -> DataFra
         .withColumn("draw", F.explode(F.expr(f"sequence(from, least(from + {stretch}, draws) - 1)")))
     slot = permuted(F.col("first_slot") + F.col("draw"), F.col("slots"), F.lit(seed))
     block = permuted(F.pmod("draw", "blocks"), F.col("blocks"), F.col("number") + seed + 1)
-    return draws.select("number", slot.alias("slot"), block.alias("block")) \
-        .withColumn("shard", (F.col("slot") / SHARD_SLOTS).cast("long"))
+    return draws.select("number", slot.alias("slot"), block.alias("block")).withColumn("shard", shard_of(F.col("slot")))
+
+
+def shard_of(slot: Column) -> Column:
+    """The output shard of a slot."""
+    return F.floor(slot / SHARD_SLOTS)
 
 
 def cut_blocks(sizes: DataFrame, plan: DataFrame) -> DataFrame:
@@ -135,16 +143,22 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     """Draw the mix: how often it takes each stretch of each document.
 
     Returns ``doc_id, row_key, row_copy, size, source_size, target, block,
-    first_word, words, times``, with at least one row per document. A null text
-    has no words and a null source is a source of its own, last in order.
-    Repeated rows take part as rows of their own.
+    first_word, words, times, slots``, with at least one row per document;
+    ``slots`` are the places in the mix that the stretch fills, one for each time.
+    A null text has no words and a null source is a source of its own, last in
+    order. Repeated rows take part as rows of their own, a very long text is
+    spread over many blocks, and an empty table gives an empty result.
     """
     sizes = settle(count_words(documents))
     plan = settle(plan_blocks(source_targets(sizes)))
-    times = draw_slots(plan, seed).groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
-    return cut_blocks(sizes, plan).join(times, ["number", "block"], "left") \
+    drawn = draw_slots(plan, seed).groupBy("number", F.col("block").alias("place")) \
+        .agg(F.sort_array(F.collect_list("slot")).alias("drawn"))
+    # Documents without words have no block; by strand they are not all one key. Both sides grow with the input.
+    return cut_blocks(sizes, plan).withColumn("place", F.expr("coalesce(block, -1 - strand)")) \
+        .join(drawn.hint("merge"), ["number", "place"], "left") \
+        .withColumn("slots", F.coalesce("drawn", F.array().cast("array<long>"))) \
         .select("doc_id", "row_key", "row_copy", "size", "source_size", "target", "block", "first_word", "words",
-                F.coalesce("times", F.lit(0)).alias("times"))
+                F.size("slots").cast("long").alias("times"), "slots")
 
 
 def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -152,30 +166,36 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     All columns of the input are kept; ``text`` holds the stretch with its own
     white space and ``n_chars``, where present, its length. What the mix takes
-    several times comes as several rows.
+    several times comes as several rows. The rows are dealt by output shard and
+    sorted by slot within it, so that written files hold the mix in its order.
     """
     document = ["row_key", "row_copy"]
     order = Window.partitionBy(*document, "turn").orderBy("block")
     stretches = mix(documents, seed).filter("times > 0") \
-        .withColumn("turn", F.explode(F.expr("sequence(1L, times)"))) \
+        .select("*", F.posexplode("slots").alias("turn", "slot")) \
         .withColumn("run", F.col("block") - F.row_number().over(order)) \
         .groupBy(*document, "turn", "run") \
         .agg(F.min("first_word").cast("int").alias("first_word"), F.sum("words").cast("int").alias("words"),
-             F.first("size").alias("size"))
+             F.first("size").alias("size"), F.min("slot").alias("slot"))
     words = F.regexp_extract_all("text", F.lit(f"[\\x20\\x09-\\x0D]*{WORD}"), F.lit(0))
     part = F.when(F.col("words") == F.col("size"), F.col("text")) \
         .otherwise(F.array_join(F.slice(words, F.col("first_word") + 1, F.col("words")), ""))
     rows = with_row_key(documents.select("doc_id", "source", "text", F.struct("*").alias("document")))
-    taken = rows.join(stretches, document).select("document", part.alias("part"))
+    taken = rows.join(stretches, document).select("document", "slot", part.alias("part"))
     changed = F.col("document").withField("text", F.col("part"))
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.char_length("part").cast(documents.schema["n_chars"].dataType))
-    return taken.select(changed.alias("document")).select("document.*")
+    return taken.select(changed.alias("document"), "slot", shard_of(F.col("slot")).alias("shard")) \
+        .repartition("shard").sortWithinPartitions("shard", "slot").select("document.*")
 
 
 def mixed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of all documents takes from each, next to the targets of their sources."""
+    """How many words a mix of all documents takes from each, next to the targets of their sources.
+
+    ``first_shard`` is the first output shard that has words of the document.
+    """
     return mix(read_table(spark, data_dir, "documents")) \
         .groupBy("row_key", "row_copy", "doc_id", "size", "source_size", "target") \
-        .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken")) \
-        .select("doc_id", "size", "source_size", "target", "taken")
+        .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"),
+             F.min(shard_of(F.get("slots", F.lit(0)))).alias("first_shard")) \
+        .select("doc_id", "size", "source_size", "target", "taken", "first_shard")

@@ -1,8 +1,9 @@
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessella.llm.mixing import mix, mixed_documents, permuted, source_targets
+from tessella.llm.mixing import SHARD_SLOTS, mix, mixed_documents, permuted, source_targets
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, words string"
 
@@ -57,3 +58,16 @@ def test_mixed_documents_are_stretches_of_the_originals(spark):
     assert mixed_documents(docs).columns == docs.columns
     assert all(any(r.text in t for t in texts[r.doc_id]) and r.n_chars == len(r.text) and re.search(r"\S", r.text) for r in got)
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_every_shard_has_the_mix(spark):
+    rows = mix(documents(spark)).filter("times > 0").select("source_size", "target", "block", "slots").distinct().collect()
+    slots = {}
+    for r in rows:
+        for slot in r.slots:
+            slots[slot] = r.source_size, r.target
+    assert sorted(slots) == list(range(len(slots))) and len(slots) > SHARD_SLOTS
+    total, shard = Counter(slots.values()), Counter(slots[i] for i in range(SHARD_SLOTS))
+    for source, count in total.items():
+        share = count / len(slots)
+        assert abs(shard[source] - share * SHARD_SLOTS) <= 5 * (share * (1 - share) * SHARD_SLOTS) ** 0.5 + 1
