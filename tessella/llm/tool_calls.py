@@ -20,6 +20,8 @@ VARIANT_TYPES = {
     "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*|FLOAT", "boolean": "BOOLEAN",
     "array": "ARRAY<.*", "object": "OBJECT<.*", "null": "VOID",
 }
+#: Calls are ordered in groups of so many turns; a group with more calls than this is split by their identifiers.
+GROUP_TURNS, GROUP_CALLS = 512, 1024
 
 
 def argument_errors(tool: Column, arguments: Column, schemas: dict[str, dict[str, Any]]) -> Column:
@@ -56,28 +58,58 @@ def order_calls(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, at, step``: the place of each call after all that it needs.
 
     ``at`` is the latest turn of the call and its needs, and ``step`` the
-    length of the longest chain of needs below it. One round settles one such
-    step for all conversations together. Calls that need each other in a circle,
-    or need a call that is not there, are left out.
+    length of the longest chain of needs below it. A round goes once through
+    each group of neighbouring calls and places those whose needs are placed, so
+    that a chain takes a round for each group that it crosses and not for each
+    call. Rounds go forward and backward in turn, as logs can have a call before
+    what it needs. Calls that need each other in a circle, or need a call that
+    is not there, are left out.
     """
     key = ["conv_id", "call_id"]
-    placed = settle(calls.filter(F.coalesce(F.size("needs"), F.lit(0)) <= 0)
-                    .select(*key, F.col("turn").alias("at"), F.lit(0).alias("step")))
-    needs = settle(calls.select(*key, "turn", F.explode(F.array_distinct("needs")).alias("needed"),
-                                F.size(F.array_distinct("needs")).alias("number")))
-    newest, step = placed, 0
-    open_needs = needs
-    while not newest.isEmpty() and not open_needs.isEmpty():
-        step += 1
-        ready = open_needs.join(placed.select("conv_id", F.col("call_id").alias("needed"), "at"), ["conv_id", "needed"]) \
-            .groupBy(*key, "turn", "number").agg(F.count(F.lit(1)).alias("met"), F.max("at").alias("after")) \
-            .filter("met = number")
-        newest = settle(ready.select(*key, F.greatest("turn", "after").alias("at"), F.lit(step).alias("step")))
+    needy = F.coalesce(F.size("needs"), F.lit(0)) > 0
+    newest = settle(calls.filter(~needy).select(*key, F.col("turn").alias("at"), F.lit(0).alias("step")))
+    placed = newest
+    stretch = F.floor(F.coalesce("turn", F.lit(0)) / GROUP_TURNS)
+    waiting = calls.filter(needy).select(*key, "turn", F.array_distinct("needs").alias("needs"), stretch.alias("stretch"))
+    groups = waiting.groupBy("conv_id", "stretch").agg(F.ceil(F.count(F.lit(1)) / GROUP_CALLS).alias("parts"))
+    waiting = settle(waiting.join(groups, ["conv_id", "stretch"])
+                     .withColumn("part", F.pmod(F.xxhash64("call_id"), F.col("parts"))).drop("parts")
+                     .withColumns({"at": F.col("turn"), "step": F.lit(0)}))
+    forward, idle = True, 0
+    while idle < 2 and not waiting.isEmpty():
+        waiting = settle(with_placed_needs(waiting, newest))
+        newest = settle(place_groups(waiting, forward))
+        idle = idle + 1 if newest.isEmpty() else 0
         placed = placed.union(newest)
-        open_needs = settle(open_needs.join(newest, key, "left_anti"))
+        waiting = waiting.join(newest, key, "left_anti")
+        forward = not forward
     return placed
 
 
+def with_placed_needs(waiting: DataFrame, placed: DataFrame) -> DataFrame:
+    """Take the calls in ``placed`` off the ``needs`` of ``waiting`` calls, which come after them."""
+    found = waiting.select("conv_id", "call_id", F.explode("needs").alias("needed")) \
+        .join(placed.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"]) \
+        .groupBy("conv_id", "call_id").agg(F.collect_set("needed").alias("met"), F.max("at").alias("after"), F.max("step").alias("below"))
+    return waiting.join(found, ["conv_id", "call_id"], "left").select(
+        "conv_id", "call_id", "turn", "stretch", "part",
+        F.when(F.col("met").isNull(), F.col("needs")).otherwise(F.array_except("needs", "met")).alias("needs"),
+        F.greatest("at", "after").alias("at"), F.greatest("step", F.col("below") + 1).alias("step"))
+
+
+def place_groups(waiting: DataFrame, forward: bool) -> DataFrame:
+    """``conv_id, call_id, at, step`` of the calls that one pass through each group can place."""
+    return waiting.groupBy("conv_id", "stretch", "part") \
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "call_id", "needs", "at", "step")), asc=forward).alias("calls")) \
+        .withColumn("done", F.expr("""aggregate(calls, cast(map() as map<string, struct<at: bigint, step: int>>), (done, c) ->
+            if(forall(c.needs, n -> map_contains_key(done, n)) and not map_contains_key(done, c.call_id),
+               map_concat(done, map(c.call_id, named_struct(
+                   'at', cast(greatest(c.at, array_max(transform(c.needs, n -> done[n].at))) as bigint),
+                   'step', greatest(c.step, array_max(transform(c.needs, n -> done[n].step)) + 1)))),
+               done))""")) \
+        .select("conv_id", F.explode("done").alias("call_id", "place")).select("conv_id", "call_id", "place.*")
+
+
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, Any]]) -> DataFrame:
     """Link the tool calls in chat ``messages`` with their results.
 

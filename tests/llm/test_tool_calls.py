@@ -1,8 +1,9 @@
 import json
+import random
 
 import pytest
 
-from tessella.llm.tool_calls import link_tool_calls
+from tessella.llm.tool_calls import link_tool_calls, order_calls
 
 SCHEMAS = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}, "unit": {"type": "string", "enum": ["m"]}},
                    "required": ["a"]}, "now": {}}
@@ -52,3 +53,34 @@ def test_schemas_with_other_keywords_are_refused(spark):
         link_tool_calls(log, {"add": {"properties": {"a": {"type": "integer", "minimum": 1}}}})
     with pytest.raises(ValueError, match="additionalProperties"):
         link_tool_calls(log, {"add": {"additionalProperties": False}})
+
+
+def test_long_chains_take_few_rounds(spark):
+    # Made-up chains: one in the order of the log, one against it, and one of calls that need the two before them.
+    size = 300
+    rows = [call(1, i, f"f{i}", "now", "{}", [f"f{i - 1}"] if i else []) for i in range(size)]
+    rows += [call(2, size - i, f"b{i}", "now", "{}", [f"b{i - 1}"] if i else []) for i in range(size)]
+    rows += [call(3, i * 7, f"t{i}", "now", "{}", [f"t{j}" for j in (i - 1, i - 2) if j >= 0]) for i in range(size)]
+    calls = spark.createDataFrame(rows, SCHEMA)
+    placed = order_calls(calls)
+    got = {(r.conv_id, r.call_id): (r["at"], r.step) for r in placed.collect()}
+    want = {(1, f"f{i}"): (i, i) for i in range(size)} | {(2, f"b{i}"): (size, i) for i in range(size)} \
+        | {(3, f"t{i}"): (i * 7, i) for i in range(size)}
+    assert got == want
+    assert placed._jdf.queryExecution().analyzed().toString().count("Union") < 12
+
+
+def test_order_of_random_needs(spark):
+    draw = random.Random(5)
+    rows, want = [], {}
+    for conv in range(12):
+        needs = {i: draw.sample(range(40), draw.choice([0, 0, 1, 2, 3])) for i in range(36)}  # 36 to 39 are missing
+        turns = {i: draw.randrange(1500) for i in needs}
+        rows += [call(conv, turns[i], str(i), "now", "{}", [str(n) for n in needs[i]]) for i in needs]
+        places = {}
+        while new := {i: (max([turns[i]] + [places[n][0] for n in needs[i]]), max([0] + [places[n][1] + 1 for n in needs[i]]))
+                      for i in needs if i not in places and all(n in places for n in needs[i])}:
+            places |= new
+        want |= {(conv, str(i)): place for i, place in places.items()}
+    got = {(r.conv_id, r.call_id): (r["at"], r.step) for r in order_calls(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == want
