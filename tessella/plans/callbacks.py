@@ -21,11 +21,11 @@ from tessella.sources.tables import read_table
 
 
 def apply_feature_step(df: DataFrame, step: Callable[[dict, dict], dict], new_fields: StructType,
-                       params: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run ``step(record, params)`` on every row.
+                       params: dict | None = None) -> DataFrame:
+    """Run ``step(record, params)`` once on every row.
 
-    Returns ``(passed, rejected)``: ``passed`` has the input columns plus
-    ``new_fields``; ``rejected`` has the input columns plus ``error``.
+    Returns the input columns, ``new_fields`` and ``error``: the fields are null
+    where the step failed, and ``error`` is null where it did not.
     """
     params = dict(params or {})
     out_schema = StructType(list(df.schema.fields) + list(new_fields.fields) +
@@ -43,9 +43,7 @@ def apply_feature_step(df: DataFrame, step: Callable[[dict, dict], dict], new_fi
                     rows.append({**rec, **{n: None for n in names}, "error": f"{type(exc).__name__}: {exc}"})
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
-    result = df.mapInPandas(run, out_schema)
-    return (result.filter(F.col("error").isNull()).drop("error"),
-            result.filter(F.col("error").isNotNull()).drop(*names))
+    return df.mapInPandas(run, out_schema)
 
 
 # Fields the file-property step adds.
@@ -73,11 +71,8 @@ def feature_callback(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stem, folder and label; rows the step rejects carry the error. Returns
     both outcomes in one table with ``status`` PASSED or REJECTED."""
     files = read_table(spark, data_dir, "sheet_files")
-    passed, rejected = apply_feature_step(files, file_properties, FILE_FIELDS, {"separator": "_"})
+    result = apply_feature_step(files, file_properties, FILE_FIELDS, {"separator": "_"})
     if out_dir:
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_paths")
-    return passed.select("path", "kind", "stem", "folder", "label", F.lit("PASSED").alias("status"),
-                         F.lit(None).cast("string").alias("error")).unionByName(
-        rejected.select("path", "kind", F.lit(None).cast("string").alias("stem"),
-                        F.lit(None).cast("string").alias("folder"), F.lit(None).cast("string").alias("label"),
-                        F.lit("REJECTED").alias("status"), "error"))
+        result.filter("error is not null").drop(*FILE_FIELDS.names).write.mode("overwrite").parquet(f"{out_dir}/rejected_paths")
+    return result.select("path", "kind", "stem", "folder", "label",
+                         F.when(F.col("error").isNull(), "PASSED").otherwise("REJECTED").alias("status"), "error")

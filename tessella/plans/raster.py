@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType
 from tessella.functions.wkt import parsed_layer
 from tessella.operators import raster as R
 from tessella.operators import zonal as Z
+from tessella.session import result_folder, settle
 from tessella.sources.tables import read_table
 
 
@@ -226,12 +227,36 @@ def ndvi_by_parish(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone_id", "parish", "cell_count", "valid_count", "min_ndvi", "max_ndvi", "mean_ndvi")
 
 
-def zone_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vegetation index of every imagery cell inside one municipality."""
+def write_text_grids(cells: DataFrame, value: str, grid: R.Grid, folder: str, size: int = 128, nodata: float = -9999.0) -> None:
+    """Write cells (``px, py`` and ``value``) as georeferenced images in the ASCII grid format.
+
+    Each square of ``size`` by ``size`` cells that has any is a file of its own,
+    under ``column=.../row=...``; cells without a value get ``nodata``.
+    """
+    places = F.sequence(F.lit(0), F.lit(size - 1))
+    blank = F.lit(" ".join([str(nodata)] * size))
+    lines = cells.groupBy(F.floor(F.col("px") / size).alias("column"), F.floor(F.col("py") / size).alias("row"),
+                          F.pmod("py", F.lit(size)).cast("int").alias("line")) \
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.pmod("px", F.lit(size)).cast("int"), F.coalesce(value, F.lit(nodata))))).alias("values")) \
+        .select("column", "row", "line", F.array_join(F.transform(
+            places, lambda i: F.coalesce(F.col("values")[i], F.lit(nodata)).cast("string")), " ").alias("text"))
+    squares = lines.groupBy("column", "row").agg(F.map_from_entries(F.collect_list(F.struct("line", "text"))).alias("lines"))
+    header = F.format_string(f"ncols {size}\nnrows {size}\nxllcorner %s\nyllcorner %s\ncellsize {abs(grid.sx)}\nNODATA_value {nodata}\n",
+                             grid.x0 + F.col("column") * size * grid.sx, grid.y0 + (F.col("row") + 1) * size * grid.sy)
+    body = F.array_join(F.transform(places, lambda i: F.coalesce(F.col("lines")[i], blank)), "\n")
+    squares.select("column", "row", F.concat(header, body).alias("text")) \
+        .write.mode("overwrite").partitionBy("column", "row").text(folder)
+
+
+def zone_ndvi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vegetation index of every imagery cell inside one municipality, also stored as text grids."""
+    grid = R.grid_of(tiles(spark, data_dir, "imagery"))
     img = R.resolve_tiles(tiles(spark, data_dir, "imagery"))
     z = _first_municipality_zones(zones(spark, data_dir))
-    cells = Z.zone_cells(_zone_spans(z, R.grid_of(tiles(spark, data_dir, "imagery"))), img, [1, 4])
-    return cells.select("px", "py", ndvi(F.col("b1"), F.col("b4")).alias("ndvi")).dropDuplicates(["px", "py"])
+    cells = Z.zone_cells(_zone_spans(z, grid), img, [1, 4])
+    index = settle(cells.select("px", "py", ndvi(F.col("b1"), F.col("b4")).alias("ndvi")).dropDuplicates(["px", "py"]))
+    write_text_grids(index, "ndvi", grid, f"{result_folder(spark, out_dir, 'zone_ndvi')}/images")
+    return index
 
 
 def rasterize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
