@@ -104,7 +104,7 @@ def draw_slots(plan: DataFrame, seed: int = 0, stretch: int = 10_000) -> DataFra
     """The mix as ``shard, slot, number, block``: which block of which source fills each slot."""
     draws = plan.filter("draws > 0") \
         .withColumn("from", F.explode(F.expr(f"sequence(0L, draws - 1, {stretch}L)"))) \
-        .repartition("number", "from") \
+        .repartition(shuffle_width(plan.sparkSession), "number", "from") \
         .withColumn("draw", F.explode(F.expr(f"sequence(from, least(from + {stretch}, draws) - 1)")))
     slot = permuted(F.col("first_slot") + F.col("draw"), F.col("slots"), F.lit(seed))
     block = permuted(F.pmod("draw", "blocks"), F.col("blocks"), F.col("number") + seed + 1)
