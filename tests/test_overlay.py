@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tessella.functions.validity import polygon_defect, shape_defect
 from tessella.functions.wkt import with_geometry
-from tessella.operators.overlay import covered_part, cut_into_cells, gather, outlines, polygon_shapes, with_cover
+from tessella.operators.buffer import rim_edges
+from tessella.operators.overlay import covered_part, cut_edges, cut_into_cells, gather, outlines, polygon_shapes, with_cover
 from tessella.plans.overlays import buffers, common_parts, outside_of
 
 
@@ -80,6 +81,17 @@ def test_buffers(spark):
     assert got == pytest.approx({1: disc, 2: 1000 + disc, 3: 3000 + disc - corners - 100, 4: 12000 + disc, 5: 3 * disc - lens}, rel=0.01)
 
 
+def test_rims_are_short_and_keep_round_ends(spark):
+    bay = "LINESTRING (" + ", ".join(f"{x} {3 * (x % 2)}" for x in range(200)) + ")"
+    rows = shapes(spark, [(1, bay), (2, "LINESTRING (7 7, 7 7)"), (3, box(0, 0, 100, 100, (20, 20, 80, 80)))])
+    edges = rim_edges(rows, "id", 5.0)
+    # Close corners share their surroundings, so a rim has a few sides a corner and not a circle around each.
+    assert edges.filter("id = 1").count() < 200 * 2 * 8
+    area = {r["id"]: r["area"] for r in covered_part(cut_edges(edges, "id"), "id").groupBy("id").agg(F.sum("area").alias("area")).collect()}
+    assert area[2] == pytest.approx(25 * pi, rel=1e-6)
+    assert area[3] == pytest.approx(100 ** 2 - 50 ** 2 + 4 * 100 * 5 + 25 * pi, rel=1e-6)
+
+
 @pytest.mark.parametrize(("rings", "defect"), [
     ([[0, 0, 10, 0, 10, 10, 0, 10, 0, 0]], None),
     ([[0, 0, 0, 10, 10, 10, 10, 10, 10, 0, 0, 0]], None),
