@@ -31,6 +31,13 @@ def test_detours_penalties_and_islands(spark, monkeypatch):
     assert {r.leg_id: r.n for r in steps} == {1: 33, 2: 5, 3: 1, 4: 1}
 
 
+def test_paths_keep_only_targets_within_a_region(spark):
+    nodes, links = grid(spark)
+    legs = spark.createDataFrame([(1, 0, 1100), (2, 0, 5)], "leg_id long, source long, target long")
+    _costs, preds = shortest_paths(spark, legs, arcs_by_direction(links), nodes)
+    assert sorted((r.leg_id, r.node, r.prev, len(r.links)) for r in preds.collect()) == [(1, 1100, 0, 33), (2, 5, 0, 5)]
+
+
 def test_components_of_a_chain_a_ring_and_a_pair(spark):
     links = [(i, i + 1) for i in range(40, 0, -1)] + [(100, 101), (101, 102), (102, 100), (200, 201), (201, 200), (300, 300)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
