@@ -20,7 +20,8 @@ DELIVERY_SCHEMA = "line_no string, first_name string, last_name string, email st
 
 def incremental_customer_load(spark: SparkSession, landing_dir: str, known: DataFrame, out_dir: str,
                               checkpoint_location: str, file_name: Column | None = None,
-                              max_files_per_trigger: int = 1, arrival_field: bool = False) -> DataFrame:
+                              max_files_per_trigger: int = 1, arrival_field: bool = False,
+                              max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Load every delivered file in ``landing_dir`` once, oldest first.
 
     Writes under ``out_dir``: ``accepted`` (new keys with valid coordinates),
@@ -30,12 +31,15 @@ def incremental_customer_load(spark: SparkSession, landing_dir: str, known: Data
     ``file_name`` names the delivery a row came from; by default the file's name.
     A delivery arrives when its file is last changed, or, with ``arrival_field``,
     at the time in the last field of its lines.
+    Each micro-batch takes ``max_files_per_trigger`` files, or, if given, files of
+    ``max_bytes_per_trigger`` together, so that many small files take few batches.
     """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
     name_col = file_name if file_name is not None else F.col("_metadata.file_name")
     arrival = F.col("received_at") if arrival_field else F.col("_metadata.file_modification_time")
     fields = [f.strip().split()[0] for f in DELIVERY_SCHEMA.split(",")]
     stream = (spark.readStream.schema(DELIVERY_SCHEMA + ", received_at timestamp" * arrival_field).option("header", True)
-              .option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", True)
+              .option(*limit).option("recursiveFileLookup", True)
               .csv(landing_dir)
               .select(*fields, name_col.alias("file_name"), arrival.alias("received_at")))
     keys = known_keys(known)

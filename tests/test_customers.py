@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessella.plans import customers as C
+from tessella.streaming.incremental import incremental_customer_load
 
 # Made-up people and addresses for the test; none of them is real.
 DELIVERED = [
@@ -80,3 +81,14 @@ def test_versions_follow_changes_across_days(spark):
     assert sorted(map(tuple, got), key=str) == sorted([
         ("a@x.org", 1, "Ann", "f1", 1, "01-04", 3), ("a@x.org", 2, "Anne", "f3", 1, "01-04", 1), ("a@x.org", 3, "Ann", "f3", 2, "02-01", 1),
         ("a@x.org", 4, None, "f4", 1, None, 1), ("b@x.org", 1, None, "f4", 2, None, 1)], key=str)
+
+
+def test_small_files_are_loaded_in_few_batches(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(6):  # made-up customers
+        (landing / f"{i}.csv").write_text(f"line_no,first_name,last_name,email,lat,long\n1,A,B,new{i}@example.com,50,10\n2,A,B,old@example.com,50,10\n")
+    known = spark.createDataFrame([("A", "B", "old@example.com", 50.0, 10.0)], "first_name string, last_name string, email string, lat double, long double")
+    loaded = incremental_customer_load(spark, str(landing), known, str(tmp_path / "out"), str(tmp_path / "progress"), max_bytes_per_trigger=10**6)
+    assert sorted(r.email for r in loaded.collect()) == [f"new{i}@example.com" for i in range(6)]
+    assert len(list((tmp_path / "out" / "accepted").glob("batch_id=*"))) == 1
