@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tessella.operators import components
 from tessella.operators.components import connected_components
 from tessella.operators.network import arcs_by_direction, path_links, shortest_paths, with_region
 
@@ -43,3 +44,20 @@ def test_components_of_a_chain_a_ring_and_a_pair(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     roots = {r.node: r.root for r in got}
     assert roots == {**dict.fromkeys(range(1, 42), 1), **dict.fromkeys((100, 101, 102), 100), **dict.fromkeys((200, 201), 200)}
+
+
+def test_components_join_without_broadcasts(spark):
+    plans = []
+    settled = components.settle
+
+    def watched(df):
+        done = settled(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())  # as it ran, after adaptive changes
+        return done
+
+    components.settle = watched
+    try:
+        connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    finally:
+        components.settle = settled
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
