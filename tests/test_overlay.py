@@ -9,6 +9,7 @@ from tessella.functions.wkt import with_geometry
 from tessella.operators.buffer import rim_edges
 from tessella.operators.overlay import covered_part, cut_edges, cut_into_cells, gather, outlines, polygon_shapes, with_cover
 from tessella.plans.overlays import buffers, common_parts, outside_of
+from tessella.sources.tables import deal_out, read_table
 
 
 def shapes(spark, rows):
@@ -112,3 +113,10 @@ def test_rims_are_short_and_keep_round_ends(spark):
 ])
 def test_polygon_defects(rings, defect):
     assert polygon_defect([np.array(r, float).reshape(-1, 2) for r in rings]) == defect
+
+
+def test_rows_of_one_small_file_go_to_many_tasks(spark, tmp_path):
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/rows.parquet")
+    dealt = deal_out(read_table(spark, str(tmp_path), "rows"), "id")
+    assert dealt.groupBy(F.spark_partition_id()).count().count() > spark.sparkContext.defaultParallelism
+    assert dealt.distinct().count() == 1000
