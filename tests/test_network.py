@@ -39,6 +39,42 @@ def test_paths_keep_only_targets_within_a_region(spark):
     assert sorted((r.leg_id, r.node, r.prev, len(r.links)) for r in preds.collect()) == [(1, 1100, 0, 33), (2, 5, 0, 5)]
 
 
+def test_regions_stay_even_where_nodes_crowd(spark):
+    crowded = [(i, i % 30 * 1e-6, i // 30 * 1e-6) for i in range(900)] + [(1000 + i, float(i), 50.0) for i in range(60)]
+    placed, depth = with_region(spark.createDataFrame(crowded, "node_id long, x double, y double"), 60)
+    sizes = [r["count"] for r in placed.groupBy("region").count().collect()]
+    assert depth == 2 and len(sizes) == 16 and max(sizes) <= 90
+
+
+def test_paths_through_many_cells_are_the_best(spark, monkeypatch):
+    monkeypatch.setattr(with_region, "__defaults__", (12,))
+    nodes, links = grid(spark)
+    arcs = links.selectExpr("link_id", "ref_in_id as src", "nref_in_id as dst", "1.0 + link_id * 7 % 10 as cost") \
+        .union(links.selectExpr("link_id", "nref_in_id", "ref_in_id", "1.0 + link_id * 3 % 11"))
+    steps = {(r.link_id, r.src): (r.dst, float(r.cost)) for r in arcs.collect()}
+    places = [r.node_id for r in nodes.collect()]
+    wanted = {i: (places[i * 37 % 144], places[i * 59 % 146]) for i in range(60)}
+    least = {}
+    for source in {s for s, _ in wanted.values()}:
+        best, changed = {source: 0.0}, True
+        while changed:
+            changed = False
+            for (_link, a), (b, cost) in steps.items():
+                if a in best and best[a] + cost < best.get(b, float("inf")):
+                    best[b], changed = best[a] + cost, True
+        least[source] = best
+    legs = spark.createDataFrame([(i, *ends) for i, ends in wanted.items()], "leg_id long, source long, target long")
+    costs, paths = shortest_paths(spark, legs, arcs, nodes)
+    found = {r.leg_id: r.cost for r in costs.collect()}
+    assert found == {i: least[s][t] for i, (s, t) in wanted.items() if t in least[s]}
+    for path in paths.collect():
+        node, total = path.prev, 0.0
+        for link in path.links:
+            node, cost = steps[link, node]
+            total += cost
+        assert (node, total) == (path.node, found[path.leg_id])
+
+
 def test_components_of_a_chain_a_ring_and_a_pair(spark):
     links = [(i, i + 1) for i in range(40, 0, -1)] + [(100, 101), (101, 102), (102, 100), (200, 201), (201, 200), (300, 300)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
