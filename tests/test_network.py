@@ -75,6 +75,13 @@ def test_paths_through_many_cells_are_the_best(spark, monkeypatch):
         assert (node, total) == (path.node, found[path.leg_id])
 
 
+def test_costs_come_without_paths(spark):
+    nodes, links = grid(spark)
+    legs = spark.createDataFrame([(1, 0, 1100), (2, 0, 5), (3, 0, 9001)], "leg_id long, source long, target long")
+    costs, paths = shortest_paths(spark, legs, arcs_by_direction(links), nodes, follow=False)
+    assert paths is None and {r.leg_id: r.cost for r in costs.collect()} == {1: 33, 2: 5}
+
+
 def test_components_of_a_chain_a_ring_and_a_pair(spark):
     links = [(i, i + 1) for i in range(40, 0, -1)] + [(100, 101), (101, 102), (102, 100), (200, 201), (201, 200), (300, 300)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
