@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tessella.operators import components
 from tessella.operators.components import connected_components
 from tessella.operators.network import arcs_by_direction, path_links, shortest_paths, with_region
+from tessella.plans.network import _points_near_segments
 
 
 def grid(spark, size=12):
@@ -82,6 +83,15 @@ def test_costs_come_without_paths(spark):
     assert paths is None and {r.leg_id: r.cost for r in costs.collect()} == {1: 33, 2: 5}
 
 
+def test_surroundings_are_found_once_for_each_link(spark):
+    points = spark.createDataFrame([(1, 0.001, 0.0002), (2, 0.001, 0.0004), (3, 0.0022, 0.0)], "poi_id long, px double, py double")
+    bend = "array(named_struct('x', {}D, 'y', 0D), named_struct('x', {}D, 'y', 0D))"
+    segs = spark.sql(f"select 7L as link_id, {bend.format(0, 0.001)} as p union all select 7L, {bend.format(0.001, 0.002)} union all select 8L, {bend.format(0, 0.001)}") \
+        .selectExpr("link_id", "named_struct('a', p[0], 'b', p[1]) as s")
+    found = _points_near_segments(points, segs, 0.0003).select("link_id", "poi_id").collect()
+    assert sorted(map(tuple, found)) == [(7, 1), (7, 3), (8, 1)]
+
+
 def test_components_of_a_chain_a_ring_and_a_pair(spark):
     links = [(i, i + 1) for i in range(40, 0, -1)] + [(100, 101), (101, 102), (102, 100), (200, 201), (201, 200), (300, 300)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
