@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessella.functions.validity import polygon_defect, shape_defect
 from tessella.functions.wkt import with_geometry
 from tessella.operators.buffer import rim_edges
-from tessella.operators.overlay import covered_part, cut_edges, cut_into_cells, gather, outlines, polygon_shapes, with_cover
+from tessella.operators.overlay import areas, arrange, covered_part, cut_edges, cut_into_cells, gather, outlines, polygon_shapes, with_cover
 from tessella.plans.overlays import buffers, common_parts, outside_of
 from tessella.sources.tables import deal_out, read_table
 
@@ -120,3 +120,21 @@ def test_rows_of_one_small_file_go_to_many_tasks(spark, tmp_path):
     dealt = deal_out(read_table(spark, str(tmp_path), "rows"), "id")
     assert dealt.groupBy(F.spark_partition_id()).count().count() > spark.sparkContext.defaultParallelism
     assert dealt.distinct().count() == 1000
+
+
+def test_areas_of_many_cells_are_those_of_each_cell():
+    random = np.random.default_rng(3)
+    cells = []
+    for size in (0, 1, 5, 30, 200):
+        x = np.sort(random.uniform(0, 250, (size, 2)), axis=1)
+        y = random.uniform(0, 250, (size, 2))
+        cells.append(np.column_stack([x[:, 0], y[:, 0], x[:, 1], y[:, 1], random.choice([-1, 1], size), random.choice([-1, 1], size)]))
+    together = np.concatenate([np.column_stack([e, np.full(len(e), k)]) for k, e in enumerate(cells)])
+    for both in (True, False):
+        assert areas(together, len(cells), both) == pytest.approx([arrange(e, both)[0] for e in cells], abs=1e-4)
+
+
+def test_few_tiles_are_worked_on_by_many_tasks(spark):
+    tiles = spark.range(200).selectExpr("id as cx", "0L as cy", "1L as base", "array(0D) as edges").coalesce(1)
+    spread = with_cover(tiles, tiles, "inner")
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
