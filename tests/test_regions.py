@@ -106,3 +106,15 @@ def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
     assert got == {(1, 1, 10.000000000000002, 50.0, True, 4326), (1, 2, None, 50.5, False, 4326), (2, 1, 9.5, 51.0, True, 4326)}
     reasons = [r["reason"] for r in read_delimited(spark, f"{tmp_path}/*.txt", STOP_COLUMNS).filter("reason is not null").collect()]
     assert sorted(reasons) == ["file without a header"] * 2 + ["wrong number of fields", "y is not a number"]
+
+
+def test_features_are_parsed_once_for_all_outputs(spark, tmp_path):
+    # Made up for the test: one shape in the region, one outside, one that crosses itself and one that is no shape.
+    texts = ["POLYGON ((1 1, 2 1, 2 2, 1 1))", "POINT (50 50)", "POLYGON ((0 0, 2 2, 2 0, 0 2, 0 0))", "junk"]
+    spark.createDataFrame([(k, "trees", None, None, text) for k, text in enumerate(texts)],
+                          "feature_id long, layer string, name string, srid int, wkt string").write.parquet(f"{tmp_path}/vector_features.parquet")
+    spark.createDataFrame([(1, "South", "p", "m", "c", "POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0))")],
+                          "zone_id long, name string, parish string, municipality string, community string, wkt string").write.parquet(f"{tmp_path}/zones.parquet")
+    assert [r["feature_id"] for r in regions.spatial_filter_intersects(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [0]
+    judged = spark.read.parquet(f"{tmp_path}/out/judged")
+    assert {r["feature_id"]: r["reason"] for r in judged.collect()} == {0: None, 1: None, 2: "ring crosses itself", 3: "malformed WKT"}
