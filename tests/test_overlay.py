@@ -131,7 +131,7 @@ def test_areas_of_many_cells_are_those_of_each_cell():
         cells.append(np.column_stack([x[:, 0], y[:, 0], x[:, 1], y[:, 1], random.choice([-1, 1], size), random.choice([-1, 1], size)]))
     together = np.concatenate([np.column_stack([e, np.full(len(e), k)]) for k, e in enumerate(cells)])
     for both in (True, False):
-        assert areas(together, len(cells), both) == pytest.approx([arrange(e, both)[0] for e in cells], abs=1e-4)
+        assert areas(together, len(cells), both) == pytest.approx([arrange(e, both)[0] if len(e) else 0 for e in cells], abs=1e-4)
 
 
 def test_few_tiles_are_worked_on_by_many_tasks(spark):
